@@ -36,7 +36,7 @@ def is_plain_decimal(c: Column | str) -> Column:
 
 def to_numeric_or_null(c: Column | str) -> Column:
     """Text -> double; anything that is not a plain decimal becomes null. Never fails."""
-    text = F.trim(_col(c))
+    text = F.trim(_col(c).cast("string"))
     return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.cast("double"))
 
 
@@ -46,7 +46,7 @@ def to_double_strict(c: Column | str, label: str | None = None) -> Column:
     The failure is raised by ``raise_error`` when the value is evaluated, so a
     plan that never reads the column never checks it.
     """
-    col = _col(c)
+    col = _col(c).cast("string")
     text = F.trim(col)
     what = label or "value"
     return (

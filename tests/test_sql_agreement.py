@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import check_against_sql
-from ledgerline.plans import cleaned, sales_reports
+from ledgerline.plans import cleaned, jobs, quality, sales_reports
 
 CASES = [
     (cleaned.normalize_column_names, cleaned.NORMALIZE_COLUMN_NAMES_SQL),
@@ -52,3 +52,31 @@ def test_matches_duckdb_at_sf001(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_duckdb_on_odd_rows(spark, odd, query, sql):
     check_against_sql(query(spark, odd), sql, odd)
+
+
+QUALITY_AND_JOB_CASES = [
+    (quality.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+    (quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
+    (quality.quarantine_bad_values, quality.QUARANTINE_BAD_VALUES_SQL),
+    (quality.column_profile, quality.COLUMN_PROFILE_SQL),
+    (quality.sale_total_reconciliation, quality.SALE_TOTAL_RECONCILIATION_SQL),
+    (quality.late_entered_sales, quality.LATE_ENTERED_SALES_SQL),
+    (quality.customer_purchase_summary, quality.CUSTOMER_PURCHASE_SUMMARY_SQL),
+    (jobs.ingest_sheet, jobs.INGEST_SHEET_SQL),
+    (jobs.sales_wide_table, jobs.SALES_WIDE_TABLE_JOB_SQL),
+    (jobs.snapshot_table, jobs.SNAPSHOT_TABLE_SQL),
+    (jobs.snapshot_database, jobs.SNAPSHOT_DATABASE_SQL),
+    (jobs.publish_indicators, jobs.PUBLISH_INDICATORS_SQL),
+    (jobs.build_gold, jobs.BUILD_GOLD_SQL),
+    (jobs.sales_daily_run, jobs.SALES_DAILY_RUN_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", QUALITY_AND_JOB_CASES, ids=[q.__name__ for q, _ in QUALITY_AND_JOB_CASES])
+def test_reports_and_jobs_match_duckdb(spark, sf001, query, sql):
+    check_against_sql(query(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("query,sql", QUALITY_AND_JOB_CASES[:8], ids=[q.__name__ for q, _ in QUALITY_AND_JOB_CASES[:8]])
+def test_reports_match_duckdb_on_odd_rows(spark, odd, query, sql):
+    check_against_sql(query(spark, odd), sql, odd)
