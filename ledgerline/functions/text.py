@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# The Python functions below run inside executor tasks; ship them by value
+# so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Unicode white space, including the non-breaking spaces that spreadsheets keep.
 _WHITE_SPACE_CLASS = r"(?U)\s"
 
