@@ -36,12 +36,12 @@ SELECT VendasID, VendedorID, ClienteID, nullif(Data, '') AS Data, CAST(trim(null
 FROM shop_sales"""
 
 
-def _serving(spark: SparkSession, root: str) -> CatalogServingTable:
+def serving_table_in(spark: SparkSession, root: str) -> CatalogServingTable:
     name = "indicadores_vendas_" + root.rsplit("-", 1)[-1]
     return CatalogServingTable(name=name, location=f"{root}/serving/indicadores_vendas")
 
 
-def _tabs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def stored_tabs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {tab: read_tab(spark, folder, tab) for tab in sales_job.SALES_TABS}
 
 
@@ -54,7 +54,7 @@ def ingest_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingested_layers(spark: SparkSession, folder: str, name: str) -> sales_job.SalesLayers:
     layers = sales_job.SalesLayers.under(run_folder(spark, name))
-    for tab, rows in _tabs(spark, folder).items():
+    for tab, rows in stored_tabs(spark, folder).items():
         sales_job.ingest_sheet(rows, tab, layers.raw_tab(tab))
     return layers
 
@@ -70,20 +70,20 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     layers = _ingested_layers(spark, folder, "gold")
     sales_job.build_silver(spark, layers)
     root = layers.gold.rsplit("/", 1)[0]
-    return sales_job.build_gold(spark, layers, _serving(spark, root))
+    return sales_job.build_gold(spark, layers, serving_table_in(spark, root))
 
 
 def sales_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole daily job from the five tabs; returns the indicator row."""
     root = run_folder(spark, "daily")
     layers = sales_job.SalesLayers.under(root)
-    return sales_job.sales_daily_run(spark, _tabs(spark, folder), layers, _serving(spark, root))
+    return sales_job.sales_daily_run(spark, stored_tabs(spark, folder), layers, serving_table_in(spark, root))
 
 
 def publish_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Two runs of publishing the indicator row into a serving table that starts absent."""
     root = run_folder(spark, "publish")
-    serving = _serving(spark, root)
+    serving = serving_table_in(spark, root)
     row = sales_indicators(spark, folder)
     location = f"{root}/gold/indicadores_vendas"
     replace_dataset(row, location)
