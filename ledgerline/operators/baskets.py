@@ -10,6 +10,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
 
 def baskets(items: DataFrame) -> DataFrame:
     """Distinct (vendasid, produtoid) pairs."""
@@ -45,6 +47,7 @@ def frequent_product_sets(items: DataFrame, min_fraction: float = 0.01, max_size
     """
     b = baskets(items)
     transactions = b.groupBy("vendasid").agg(F.collect_set("produtoid").alias("items"))
+    ensure_checkpoint_dir(items.sparkSession)
     transactions = transactions.checkpoint(eager=True)
     n = transactions.count()
     if n == 0:

@@ -25,6 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.functions.dates import month_label
 
 
@@ -83,6 +84,7 @@ def approx_top_products(items: DataFrame, key: str = "ProdutoID", min_share: flo
     summaries = items.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
         lambda it: _misra_gries(it, key, k), "id bigint, rows bigint, is_total boolean"
     )
+    ensure_checkpoint_dir(items.sparkSession)
     summaries = summaries.checkpoint(eager=True)
     n = summaries.where(F.col("is_total")).agg(F.sum("rows")).first()[0] or 0
     threshold = (min_share - 1.0 / (k + 1)) * n

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.functions.text import name_key, state_key
 
 
 def customer_identity_groups(customers: DataFrame, max_rounds: int = 50) -> DataFrame:
     """(clienteid, group_id, group_size): group_id is the smallest id of the component."""
+    ensure_checkpoint_dir(customers.sparkSession)
     keyed = customers.where(F.col("ClienteID").isNotNull()).select(
         F.col("ClienteID").alias("id"), name_key("Cliente").alias("nk"), state_key("Estado").alias("sk")
     )

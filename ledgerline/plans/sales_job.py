@@ -22,7 +22,7 @@ from ledgerline.operators.indicators import sales_indicators
 from ledgerline.sinks.parquet import replace_dataset, write_if_nonempty
 from ledgerline.sinks.serving import CatalogServingTable, JdbcServingTable, publish
 from ledgerline.sources.parquet import read_dataset
-from ledgerline.sources.sheets import apply_column_types, infer_column_types, keep_expected_columns
+from ledgerline.sources.sheets import apply_column_types, decide_column_types, keep_expected_columns
 from ledgerline.tabs import KNOWN_HEADERS
 
 log = logging.getLogger(__name__)
@@ -57,15 +57,14 @@ class SalesLayers:
 def ingest_sheet(tab_rows: DataFrame, tab: str, location: str) -> int:
     """One tab -> its raw dataset: header check, blanks to null, types from the values, empty tab refused.
 
-    One aggregate pass decides the types (and counts the rows, so an empty tab
+    One aggregate pass decides the types and counts the rows (so an empty tab
     fails before anything is written); one more pass writes.  Returns the rows written.
     """
     rows = blanks_to_nulls(keep_expected_columns(tab_rows, tab))
-    decided = infer_column_types(rows, tab).collect()  # one small row per column
-    if rows.isEmpty():
+    count, types = decide_column_types(rows)
+    if count == 0:
         raise ValueError(f"tab {tab!r} has a header but no data rows")
-    typed = apply_column_types(rows, {r["column_name"]: r["inferred_type"] for r in decided})
-    return replace_dataset(typed, location)
+    return replace_dataset(apply_column_types(rows, types), location)
 
 
 def build_silver_tab(spark: SparkSession, layers: SalesLayers, tab: str) -> int:

@@ -12,19 +12,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_DEFAULT_SUBDIR = "ledgerline-checkpoints"
+from ledgerline.session import ensure_checkpoint_dir
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, setting one under the warehouse only if none is set."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/{_DEFAULT_SUBDIR}"
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    return ensure_checkpoint_dir(spark)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

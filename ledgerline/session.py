@@ -24,3 +24,23 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
     for key, value in {**JOB_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+_DEFAULT_CHECKPOINT_SUBDIR = "ledgerline-checkpoints"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory (``spark.checkpoint.dir``), set only when none is set.
+
+    On a cluster the setting names shared storage every executor reaches, so
+    checkpointed data survives the loss of an executor.  Without one, a folder
+    under the SQL warehouse directory (also a cluster-wide location) is used.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/{_DEFAULT_CHECKPOINT_SUBDIR}"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return (sc.getCheckpointDir() or root).rstrip("/")

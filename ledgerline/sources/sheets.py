@@ -72,19 +72,10 @@ def keep_expected_columns(df: DataFrame, tab: str) -> DataFrame:
     return positional.select(*[F.col(f"__c{positions[n]}").alias(n) for n in expected])
 
 
-def infer_column_types(df: DataFrame, tab: str) -> DataFrame:
-    """(tab, column_name, position, inferred_type) decided from every row of the tab.
-
-    Integer columns are ``bigint`` and floating ones ``double``.  A text
-    column is ``bigint`` when every non-empty cell, trimmed, is a whole number
-    within 64 bits, ``double`` when every such cell is a plain decimal, and
-    ``string`` otherwise or when it has no non-empty cell.  One aggregate over
-    the tab counts all columns at once; the per-column verdicts are then
-    unpacked into rows, still inside Spark.
-    """
-    fields = df.schema.fields
+def _type_counts(df: DataFrame) -> DataFrame:
+    """One row: the tab's row count and, per text column, non-empty, whole-number and decimal cells."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
+    for i, f in enumerate(df.schema.fields):
         if isinstance(f.dataType, StringType):
             value = blank_to_null(F.col(f"`{f.name}`"))
             text = F.trim(value)
@@ -94,9 +85,13 @@ def infer_column_types(df: DataFrame, tab: str) -> DataFrame:
                 F.count_if(whole).alias(f"w{i}"),
                 F.count_if(text.rlike(PLAIN_DECIMAL_PATTERN)).alias(f"d{i}"),
             ]
-    counts = df.agg(*aggs)
-    verdicts = []
-    for i, f in enumerate(fields):
+    return df.agg(*aggs)
+
+
+def _verdicts(df: DataFrame) -> list:
+    """Per column: (name, 1-based position, type expression over the counts row)."""
+    out = []
+    for i, f in enumerate(df.schema.fields):
         if isinstance(f.dataType, IntegralType):
             kind = F.lit("bigint")
         elif isinstance(f.dataType, FractionalType):
@@ -106,13 +101,42 @@ def infer_column_types(df: DataFrame, tab: str) -> DataFrame:
             kind = F.when(n == 0, "string").when(w == n, "bigint").when(d == n, "double").otherwise("string")
         else:
             kind = F.lit(f.dataType.simpleString())
-        verdicts.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-                                 kind.alias("inferred_type")))
-    return counts.select(F.inline(F.array(*verdicts))).select(
+        out.append((f.name, i + 1, kind))
+    return out
+
+
+def infer_column_types(df: DataFrame, tab: str) -> DataFrame:
+    """(tab, column_name, position, inferred_type) decided from every row of the tab.
+
+    Integer columns are ``bigint`` and floating ones ``double``.  A text
+    column is ``bigint`` when every non-empty cell, trimmed, is a whole number
+    within 64 bits, ``double`` when every such cell is a plain decimal, and
+    ``string`` otherwise or when it has no non-empty cell.  One aggregate over
+    the tab counts all columns at once; the per-column verdicts are then
+    unpacked into rows, still inside Spark.
+    """
+    verdicts = [
+        F.struct(F.lit(name).alias("column_name"), F.lit(pos).alias("position"), kind.alias("inferred_type"))
+        for name, pos, kind in _verdicts(df)
+    ]
+    return _type_counts(df).select(F.inline(F.array(*verdicts))).select(
         F.lit(tab).alias("tab"), "column_name", "position", "inferred_type"
     )
 
 
+def decide_column_types(df: DataFrame) -> tuple[int, dict[str, str]]:
+    """The tab's row count and each column's type, from one aggregate pass.
+
+    The result is one small row (three counters per column), read on the driver
+    because the column types shape the plan of the write that follows.
+    """
+    verdicts = _verdicts(df)
+    row = _type_counts(df).select(
+        "__rows", *[kind.alias(f"t{pos}") for _, pos, kind in verdicts]
+    ).first()
+    return int(row["__rows"]), {name: row[f"t{pos}"] for name, pos, _ in verdicts}
+
+
 def apply_column_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast text columns to the decided types (trimmed first); other columns are kept."""
     out = []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.functions.numeric import AMOUNT_TYPE, rounded_amount
 from ledgerline.functions.text import blank_to_null
 from ledgerline.operators.cleaning import clean_sale_items
@@ -51,6 +52,7 @@ def validate_items(items: DataFrame, cleaned_location: str, quarantine_location:
 
 def _static(df: DataFrame) -> DataFrame:
     """A static side of a stream-static join, computed once and kept on shared storage."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
