@@ -134,9 +134,13 @@ def yearly_indicators(items: DataFrame, products: DataFrame, sales: DataFrame, c
     """The indicator row for each calendar year of the sale date (rows without a date count nowhere).
 
     A year whose rows carry no product or customer name keeps its row with
-    nulls for that part.
+    nulls for that part.  Rows without a year are dropped after the grouped
+    sums rather than before the joins: a filter on a joined column would turn
+    the item join into an inner join and let the planner pick the item table
+    as a build side.
     """
     dated_sales = sales.where(F.col("data").isNotNull())
-    lines = indicator_lines(items, products, dated_sales, customers).where(F.col("periodo").isNotNull())
+    lines = indicator_lines(items, products, dated_sales, customers)
     lines = lines.withColumn("ano", F.substring("periodo", 1, 4).cast("int"))
-    return _fold_winners(indicator_candidates(lines, ["ano"]), ["ano"])
+    candidates = indicator_candidates(lines, ["ano"]).where(F.col("ano").isNotNull())
+    return _fold_winners(candidates, ["ano"])
