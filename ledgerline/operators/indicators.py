@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label
 from ledgerline.functions.numeric import AMOUNT_TYPE, rounded_amount
-from ledgerline.operators.joins import left_join_null_safe, sale_lines_with_customer
+from ledgerline.operators.joins import report_lines
 
 INDICATOR_COLUMNS = (
     "produto_mais_vendido",
@@ -86,15 +86,16 @@ def _fold_winners(candidates: DataFrame, by: list[str]) -> DataFrame:
 
 def indicator_lines(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The wide table's rows, reduced to the five columns the indicators read."""
-    sale_side = sale_lines_with_customer(
-        sales.select("vendasid", "clienteid", month_label("data").alias("periodo")),
-        customers.select("clienteid", "cliente"),
-        ["vendasid", "cliente", "periodo"],
+    lines = report_lines(
+        items,
+        products,
+        sales.withColumn("periodo", month_label("data")),
+        customers,
+        item_columns=("quantidade", "valortotal"),
+        product_columns=("produto",),
+        sale_columns=("periodo",),
+        customer_columns=("cliente",),
     )
-    lines = left_join_null_safe(
-        items.select("produtoid", "vendasid", "quantidade", "valortotal"), sale_side, "vendasid"
-    )
-    lines = left_join_null_safe(lines, products.select("produtoid", "produto"), "produtoid")
     return lines.select("produto", "cliente", "periodo", "quantidade", "valortotal")
 
 

@@ -86,3 +86,31 @@ def sale_lines_with_customer(sales: DataFrame, customers: DataFrame, columns: li
     cleaning rule guarantees.
     """
     return left_join_null_safe(sales, customers, "clienteid").select(*columns)
+
+
+def report_lines(
+    items: DataFrame,
+    products: DataFrame,
+    sales: DataFrame,
+    customers: DataFrame,
+    item_columns: tuple[str, ...] = (),
+    product_columns: tuple[str, ...] = (),
+    sale_columns: tuple[str, ...] = (),
+    customer_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """The wide table's rows (same multiplicities), with only the named columns.
+
+    Sales meet customers first, items meet that result on sale id (the only
+    shuffle of item rows) and products come last, after the shuffle.  Left
+    joins whose conditions read only item columns commute, so the rows equal
+    ``sales_wide_table``'s whenever customer ids are never null.
+    """
+    sale_cols = [c for c in sale_columns if c not in ("vendasid", "clienteid")]
+    sale_side = sale_lines_with_customer(
+        sales.select("vendasid", "clienteid", *sale_cols),
+        customers.select("clienteid", *customer_columns),
+        ["vendasid", *[c for c in sale_columns if c != "vendasid"], *customer_columns],
+    )
+    item_cols = [c for c in item_columns if c not in ("produtoid", "vendasid")]
+    lines = left_join_null_safe(items.select("produtoid", "vendasid", *item_cols), sale_side, "vendasid")
+    return left_join_null_safe(lines, products.select("produtoid", *product_columns), "produtoid")

@@ -175,28 +175,39 @@ def join_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
     return wide_table(spark, folder)
 
 
+def report_lines_of(spark: SparkSession, folder: str, **columns: tuple[str, ...]) -> DataFrame:
+    """The wide table's rows with only the columns a report reads (see ``joins.report_lines``)."""
+    return joins.report_lines(*cleaned_sales_tabs(spark, folder), **columns)
+
+
 def quantity_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.quantity_by_product(wide_table(spark, folder))
+    lines = report_lines_of(spark, folder, item_columns=("quantidade",), product_columns=("produto",))
+    return aggregates.quantity_by_product(lines)
 
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.revenue_by_customer(wide_table(spark, folder))
+    lines = report_lines_of(spark, folder, item_columns=("valortotal",), customer_columns=("cliente",))
+    return aggregates.revenue_by_customer(lines)
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.revenue_by_month(wide_table(spark, folder))
+    lines = report_lines_of(spark, folder, item_columns=("valortotal",), sale_columns=("data",))
+    return aggregates.revenue_by_month(lines)
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.revenue_by_state(wide_table(spark, folder))
+    lines = report_lines_of(spark, folder, item_columns=("valortotal", "quantidade"), customer_columns=("estado",))
+    return aggregates.revenue_by_state(lines)
 
 
 def revenue_by_seller(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.revenue_by_seller(wide_table(spark, folder))
+    lines = report_lines_of(spark, folder, item_columns=("valortotal", "quantidade"), sale_columns=("vendedorid",))
+    return aggregates.revenue_by_seller(lines)
 
 
 def revenue_cube_state_month(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.revenue_cube_state_month(wide_table(spark, folder))
+    lines = report_lines_of(spark, folder, item_columns=("valortotal",), sale_columns=("data",), customer_columns=("estado",))
+    return aggregates.revenue_cube_state_month(lines)
 
 
 def top_product(spark: SparkSession, folder: str) -> DataFrame:
