@@ -54,8 +54,8 @@ def ingest_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingested_layers(spark: SparkSession, folder: str, name: str) -> sales_job.SalesLayers:
     layers = sales_job.SalesLayers.under(run_folder(spark, name))
-    for tab, rows in stored_tabs(spark, folder).items():
-        sales_job.ingest_sheet(rows, tab, layers.raw_tab(tab))
+    tabs = stored_tabs(spark, folder)
+    sales_job.for_each_tab(lambda tab: sales_job.ingest_sheet(tabs[tab], tab, layers.raw_tab(tab)), tabs)
     return layers
 
 
@@ -109,9 +109,12 @@ def snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_database(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed dealership table snapshotted; returns (table_name, rows in its snapshot)."""
     root = run_folder(spark, "snapshot-db")
-    counts = []
-    for name, stored in DEALER_TABLES.items():
-        location = f"{root}/{name}"
-        snapshots.snapshot_table(read_table(spark, folder, stored), location)
-        counts.append(read_dataset(spark, location).groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS rows"))
+    sales_job.for_each_tab(
+        lambda name: snapshots.snapshot_table(read_table(spark, folder, DEALER_TABLES[name]), f"{root}/{name}"),
+        DEALER_TABLES,
+    )
+    counts = [
+        read_dataset(spark, f"{root}/{name}").groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS rows")
+        for name in DEALER_TABLES
+    ]
     return reduce(DataFrame.unionByName, counts)

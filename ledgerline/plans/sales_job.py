@@ -11,8 +11,10 @@ table is fed from that dataset, so the joins run once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,22 @@ log = logging.getLogger(__name__)
 
 SALES_TABS = tuple(KNOWN_HEADERS)
 
+T = TypeVar("T")
+
+
+def for_each_tab(step: Callable[[str], T], tabs: Iterable[str]) -> dict[str, T]:
+    """Run ``step`` for every tab, submitting the tabs' Spark jobs concurrently.
+
+    The tabs are independent, so their jobs share the cluster instead of
+    queueing behind each other.  Every step is awaited; the first failure is
+    raised after all of them have finished, and each tab's datasets keep their
+    previous contents if its own step failed.
+    """
+    tabs = list(tabs)
+    with ThreadPoolExecutor(max_workers=max(1, len(tabs))) as pool:
+        futures = {tab: pool.submit(step, tab) for tab in tabs}
+    return {tab: future.result() for tab, future in futures.items()}
+
 
 @dataclass(frozen=True)
 class SalesLayers:
@@ -75,8 +93,8 @@ def build_silver_tab(spark: SparkSession, layers: SalesLayers, tab: str) -> int:
 
 def build_silver(spark: SparkSession, layers: SalesLayers, tabs: tuple[str, ...] = SALES_TABS) -> DataFrame:
     """Clean every raw tab into its own dataset; returns (tab, rows written)."""
-    counts = [(tab, build_silver_tab(spark, layers, tab)) for tab in tabs]
-    return spark.createDataFrame(counts, "tab string, rows bigint")
+    counts = for_each_tab(lambda tab: build_silver_tab(spark, layers, tab), tabs)
+    return spark.createDataFrame(list(counts.items()), "tab string, rows bigint")
 
 
 def build_gold(spark: SparkSession, layers: SalesLayers, serving: JdbcServingTable | CatalogServingTable) -> DataFrame:
@@ -100,8 +118,7 @@ def sales_daily_run(spark: SparkSession, tabs: Mapping[str, DataFrame], layers:
     missing = [t for t in SALES_TABS if t not in tabs]
     if missing:
         raise ValueError(f"missing tabs: {missing}")
-    for tab in SALES_TABS:
-        rows = ingest_sheet(tabs[tab], tab, layers.raw_tab(tab))
-        log.info("tab %s: %d raw rows", tab, rows)
+    raw = for_each_tab(lambda tab: ingest_sheet(tabs[tab], tab, layers.raw_tab(tab)), SALES_TABS)
+    log.info("raw rows per tab: %s", raw)
     build_silver(spark, layers)
     return build_gold(spark, layers, serving)
