@@ -7,8 +7,9 @@ any other reader.  An empty table keeps the previous snapshot.
 ``merge_increment`` keeps a snapshot current from rows added since the last
 load: it reads only rows past the stored high-water mark, and merges them by
 primary key (the newest version of a key wins) with one shuffle on the key.
-The snapshot and the mark are written as new versions; a rerun of the same
-load finds nothing past the mark and changes nothing.
+The snapshot is partitioned by key range and only the ranges a load touches
+are rewritten; a rerun of the same load finds nothing past the mark and
+changes nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sinks.parquet import replace_dataset, write_if_nonempty
+from ledgerline.plans.workspace import run_folder
 from ledgerline.sources.parquet import read_dataset
 
 log = logging.getLogger(__name__)
@@ -31,39 +33,83 @@ def snapshot_table(table_rows: DataFrame, location: str) -> int:
     return rows
 
 
-def _dataset_exists(spark: SparkSession, location: str) -> bool:
+def _dataset_exists(spark: SparkSession, location: str, reader=None) -> bool:
     try:
-        read_dataset(spark, location).schema
+        (reader or read_dataset)(spark, location).schema
     except Exception as exc:  # Spark raises AnalysisException [PATH_NOT_FOUND]
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return False
         raise
     return True
 
 
+RANGE_COLUMN = "key_range"
+
+
+def key_range(key: str, width: int) -> F.Column:
+    """The range partition of an integer key: keys ``[n*width, (n+1)*width)`` share partition ``n``."""
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+
+
+def read_keyed_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """A snapshot kept by ``merge_increment`` or the streaming snapshot job."""
+    return spark.read.parquet(location).drop(RANGE_COLUMN)
+
+
+def latest_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
+    """The row with the largest ``order_by`` for each key."""
+    newest = Window.partitionBy(key).orderBy(F.desc_nulls_last(order_by))
+    return rows.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1).drop("__rank")
+
+
 def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:
     """Current rows whose key is not incoming, plus the newest incoming row of each key.
 
-    The current snapshot is only anti-joined against the incoming keys: when
-    the increment is small, Spark broadcasts its keys (by measured size) and
-    the snapshot is filtered in place without being shuffled.
+    The current rows are only anti-joined against the incoming keys: when the
+    increment is small, Spark broadcasts its keys (by measured size) and the
+    current rows are filtered in place without being shuffled.
     """
-    newest = Window.partitionBy(key).orderBy(F.desc_nulls_last(order_by))
-    latest = (
-        incoming.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1).drop("__rank")
-    )
+    latest = latest_per_key(incoming, key, order_by)
     kept = current.join(latest.select(key), key, "left_anti")
     return kept.unionByName(latest.select(*current.columns))
 
 
+def merge_into_snapshot(spark: SparkSession, incoming: DataFrame, snapshot_location: str, key: str,
+                        order_by: str, range_width: int = 1 << 20) -> None:
+    """Merge rows into a snapshot partitioned by key range, rewriting only the ranges they touch.
+
+    New keys of a growing table fall into the newest ranges, so a load
+    rewrites a few partitions instead of the whole snapshot.  Only the touched
+    ranges of the current snapshot are read (the semi-join on the partition
+    column prunes the scan).  The merged ranges are first written to a fresh
+    staging folder, then swapped in with dynamic partition overwrite, so a
+    failure leaves every range with its old or its new complete contents.
+    """
+    latest = latest_per_key(incoming, key, order_by).withColumn(RANGE_COLUMN, key_range(key, range_width))
+    if _dataset_exists(spark, snapshot_location, read_keyed_snapshot):
+        current = spark.read.parquet(snapshot_location)
+        touched = latest.select(RANGE_COLUMN).distinct()
+        in_touched = current.join(touched, RANGE_COLUMN, "left_semi")
+        kept = in_touched.join(latest.select(key), key, "left_anti")
+        merged = kept.unionByName(latest.select(*kept.columns))
+    else:
+        merged = latest
+    staging = run_folder(spark, "snapshot-merge")
+    merged.write.partitionBy(RANGE_COLUMN).parquet(staging)
+    (
+        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RANGE_COLUMN).parquet(snapshot_location)
+    )
+
+
 def merge_increment(spark: SparkSession, source: DataFrame, snapshot_location: str, mark_location: str,
-                    key: str, watermark_column: str) -> int:
+                    key: str, watermark_column: str, range_width: int = 1 << 20) -> int:
     """Load rows of ``source`` newer than the stored high-water mark and merge them into the snapshot.
 
     Returns the number of rows loaded.  The mark advances to the largest
-    ``watermark_column`` seen.
+    ``watermark_column`` seen, and is written only after the merge committed,
+    so a failed run is simply repeated.
     """
-    has_snapshot = _dataset_exists(spark, snapshot_location)
     mark = None
     if _dataset_exists(spark, mark_location):
         mark = read_dataset(spark, mark_location).first()["mark"]
@@ -72,16 +118,7 @@ def merge_increment(spark: SparkSession, source: DataFrame, snapshot_location: s
     if loaded["n"] == 0:
         log.info("no rows after mark %s; snapshot unchanged", mark)
         return 0
-    if has_snapshot:
-        current = read_dataset(spark, snapshot_location)
-        merged = merge_by_key(current, fresh.select(*current.columns), key, watermark_column)
-    else:
-        merged = merge_by_key(fresh.limit(0), fresh, key, watermark_column)
-    # The merged rows are written to a staging dataset first: the snapshot
-    # being replaced is also being read.
-    staging = f"{snapshot_location.rstrip('/')}_staging"
-    replace_dataset(merged, staging)
-    replace_dataset(read_dataset(spark, staging), snapshot_location)
+    merge_into_snapshot(spark, fresh, snapshot_location, key, watermark_column, range_width)
     new_mark = loaded["top"] if mark is None else max(mark, loaded["top"])
     mark_schema = source.select(F.col(watermark_column).alias("mark")).schema
     replace_dataset(spark.createDataFrame([(new_mark,)], mark_schema), mark_location)

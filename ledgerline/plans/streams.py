@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.cleaned import CLEAN_SALE_ITEMS_SQL, clean_tab
 from ledgerline.plans.sales_reports import REVENUE_BY_MONTH_SQL, SALES_INDICATORS_SQL
+from ledgerline.plans.snapshots import read_keyed_snapshot
 from ledgerline.plans.workspace import run_folder
 from ledgerline.sources.parquet import read_dataset
 from ledgerline.streaming import jobs
@@ -52,7 +53,7 @@ def streaming_vehicle_sales_snapshot(spark: SparkSession, folder: str) -> DataFr
     root = run_folder(spark, "stream-snapshot")
     rows = table_stream(spark, folder, DEALER_TABLES["vendas"])
     jobs.vehicle_sales_snapshot(rows, f"{root}/vendas", f"{root}/checkpoint")
-    return read_dataset(spark, f"{root}/vendas")
+    return read_keyed_snapshot(spark, f"{root}/vendas")
 
 
 def streaming_dealership_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

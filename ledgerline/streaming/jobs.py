@@ -16,7 +16,7 @@ from ledgerline.operators.cleaning import clean_sale_items
 from ledgerline.operators.columns import blanks_to_nulls
 from ledgerline.operators.indicators import _fold_winners, indicator_lines
 from ledgerline.operators.quality import unreadable_numbers
-from ledgerline.plans.snapshots import merge_by_key
+from ledgerline.plans.snapshots import merge_into_snapshot
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sinks.parquet import replace_dataset
 from ledgerline.sources.parquet import read_dataset
@@ -115,23 +115,13 @@ def vehicle_sales_snapshot(rows: DataFrame, snapshot_location: str, checkpoint:
                            key: str = "id_vendas", order_by: str = "data_inclusao") -> None:
     """Merge each micro-batch of new database rows into the snapshot by primary key.
 
-    The merge is idempotent (the newest version of a key wins), so a batch
-    replayed after a restart leaves the snapshot as it was.
+    The snapshot is partitioned by key range and a batch rewrites only the
+    ranges it touches.  The merge is idempotent (the newest version of a key
+    wins), so a batch replayed after a restart leaves the snapshot as it was.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            current = read_dataset(spark, snapshot_location)
-            current.schema
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            current = batch.limit(0)
-        merged = merge_by_key(current, batch.select(*current.columns), key, order_by)
-        staging = f"{snapshot_location.rstrip('/')}_staging"
-        replace_dataset(merged, staging)
-        replace_dataset(read_dataset(spark, staging), snapshot_location)
+        merge_into_snapshot(batch.sparkSession, batch, snapshot_location, key, order_by)
 
     _run(_available_now(rows, checkpoint).foreachBatch(merge).start())
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, check_against_sql
 from ledgerline.plans import sales_reports, streams
 from ledgerline.plans.cleaned import clean_tab
-from ledgerline.sources.parquet import read_dataset
+from ledgerline.plans.snapshots import read_keyed_snapshot
 from ledgerline.streaming import jobs
 from ledgerline.streaming.sources import parquet_stream
 
@@ -55,7 +55,7 @@ def test_snapshot_stream_survives_restart(spark, sf001):
             # Stop and restart after the second and the last file.
             jobs.vehicle_sales_snapshot(parquet_stream(spark, landing, source.schema), f"{scratch}/snap",
                                         f"{scratch}/ck")
-    got = read_dataset(spark, f"{scratch}/snap").collect()
+    got = read_keyed_snapshot(spark, f"{scratch}/snap").collect()
     assert_same_rows(got, source.collect())
 
 
