@@ -58,7 +58,8 @@ FROM {table} WHERE nullif({column}, '') IS NOT NULL AND NOT {PLAIN.format(x=colu
 
 QUARANTINE_BAD_VALUES_SQL = "\nUNION ALL\n".join(
     [
-        """SELECT 'Clientes', 'ClienteID', ClienteID, NULL, 'missing required' FROM shop_customers WHERE ClienteID IS NULL""",
+        """SELECT 'Clientes' AS tab, 'ClienteID' AS column_name, ClienteID AS row_id, CAST(NULL AS VARCHAR) AS bad_value,
+       'missing required' AS reason FROM shop_customers WHERE ClienteID IS NULL""",
         """SELECT 'Clientes', 'Cliente', ClienteID, NULL, 'missing required' FROM shop_customers WHERE nullif(Cliente, '') IS NULL""",
         _bad_number_sql("Produtos", "shop_products", "Preco"),
         _bad_number_sql("Vendas", "shop_sales", "Total"),
