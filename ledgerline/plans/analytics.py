@@ -62,12 +62,12 @@ def _infer_sql(tab: str, table: str) -> str:
     parts = []
     for pos, name in enumerate(KNOWN_HEADERS[tab], start=1):
         v = f"nullif(CAST({name} AS VARCHAR), '')"
-        verdict = f"""CASE WHEN typeof(any_value({name})) IN ('BIGINT', 'INTEGER') THEN 'bigint'
+        decision = f"""CASE WHEN typeof(any_value({name})) IN ('BIGINT', 'INTEGER') THEN 'bigint'
   WHEN count({v}) = 0 THEN 'string'
   WHEN count({v}) = count(*) FILTER (WHERE regexp_full_match(trim({v}), '[+-]?[0-9]+') AND TRY_CAST(trim({v}) AS BIGINT) IS NOT NULL) THEN 'bigint'
   WHEN count({v}) = count(*) FILTER (WHERE regexp_full_match(trim({v}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
   ELSE 'string' END"""
-        parts.append(f"SELECT '{tab}' AS tab, '{name}' AS column_name, {pos} AS position, {verdict} AS inferred_type FROM {table}")
+        parts.append(f"SELECT '{tab}' AS tab, '{name}' AS column_name, {pos} AS position, {decision} AS inferred_type FROM {table}")
     return "\nUNION ALL\n".join(parts)
 
 

@@ -1,4 +1,4 @@
-"""Data-quality queries over the stored tabs, with reference DuckDB SQL where a result is exact."""
+"""Data-quality queries over the stored tabs, with DuckDB SQL stating the result where it is exact."""
 
 from __future__ import annotations
 

@@ -88,7 +88,7 @@ def _type_counts(df: DataFrame) -> DataFrame:
     return df.agg(*aggs)
 
 
-def _verdicts(df: DataFrame) -> list:
+def _decisions(df: DataFrame) -> list:
     """Per column: (name, 1-based position, type expression over the counts row)."""
     out = []
     for i, f in enumerate(df.schema.fields):
@@ -112,14 +112,14 @@ def infer_column_types(df: DataFrame, tab: str) -> DataFrame:
     column is ``bigint`` when every non-empty cell, trimmed, is a whole number
     within 64 bits, ``double`` when every such cell is a plain decimal, and
     ``string`` otherwise or when it has no non-empty cell.  One aggregate over
-    the tab counts all columns at once; the per-column verdicts are then
+    the tab counts all columns at once; the per-column decisions are then
     unpacked into rows, still inside Spark.
     """
-    verdicts = [
+    decisions = [
         F.struct(F.lit(name).alias("column_name"), F.lit(pos).alias("position"), kind.alias("inferred_type"))
-        for name, pos, kind in _verdicts(df)
+        for name, pos, kind in _decisions(df)
     ]
-    return _type_counts(df).select(F.inline(F.array(*verdicts))).select(
+    return _type_counts(df).select(F.inline(F.array(*decisions))).select(
         F.lit(tab).alias("tab"), "column_name", "position", "inferred_type"
     )
 
@@ -130,11 +130,11 @@ def decide_column_types(df: DataFrame) -> tuple[int, dict[str, str]]:
     The result is one small row (three counters per column), read on the driver
     because the column types shape the plan of the write that follows.
     """
-    verdicts = _verdicts(df)
+    decisions = _decisions(df)
     row = _type_counts(df).select(
-        "__rows", *[kind.alias(f"t{pos}") for _, pos, kind in verdicts]
+        "__rows", *[kind.alias(f"t{pos}") for _, pos, kind in decisions]
     ).first()
-    return int(row["__rows"]), {name: row[f"t{pos}"] for name, pos, _ in verdicts}
+    return int(row["__rows"]), {name: row[f"t{pos}"] for name, pos, _ in decisions}
 
 
 def apply_column_types(df: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB on the stored tables."""
+"""Every query with an expected-result SQL statement returns the same rows as DuckDB on the stored tables."""
 
 from __future__ import annotations
 
