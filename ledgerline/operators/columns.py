@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,15 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
 
 def drop_missing_required(df: DataFrame, required: list[str] | tuple[str, ...]) -> DataFrame:
-    """Drop rows where any required column is null; empty or blank text is not missing."""
-    return df.dropna(how="any", subset=list(required))
+    """Drop rows where any required column is null; empty or blank text is not missing.
+
+    Written as ``IS NOT NULL`` predicates (rather than ``dropna``) so that a
+    check on a stored column reaches the Parquet scan as a pushed filter.
+    """
+    if not required:
+        return df
+    present = [F.col(f"`{c}`").isNotNull() for c in required]
+    return df.where(reduce(lambda a, b: a & b, present))
 
 
 def require_nonempty(df: DataFrame, tab: str) -> DataFrame:
