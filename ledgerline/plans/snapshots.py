@@ -108,18 +108,23 @@ def merge_increment(spark: SparkSession, source: DataFrame, snapshot_location: s
 
     Returns the number of rows loaded.  The mark advances to the largest
     ``watermark_column`` seen, and is written only after the merge committed,
-    so a failed run is simply repeated.
+    so a failed run is simply repeated.  Rows without a ``watermark_column``
+    value cannot be placed after any mark, so every load takes them again;
+    merging them by key is idempotent, so they still end up exactly once.
     """
     mark = None
     if _dataset_exists(spark, mark_location):
         mark = read_dataset(spark, mark_location).first()["mark"]
-    fresh = source if mark is None else source.where(F.col(watermark_column) > F.lit(mark))
+    fresh = source if mark is None else source.where(
+        (F.col(watermark_column) > F.lit(mark)) | F.col(watermark_column).isNull()
+    )
     loaded = fresh.select(F.count(F.lit(1)).alias("n"), F.max(watermark_column).alias("top")).first()
     if loaded["n"] == 0:
         log.info("no rows after mark %s; snapshot unchanged", mark)
         return 0
     merge_into_snapshot(spark, fresh, snapshot_location, key, watermark_column, range_width)
-    new_mark = loaded["top"] if mark is None else max(mark, loaded["top"])
+    seen = [v for v in (mark, loaded["top"]) if v is not None]
+    new_mark = max(seen) if seen else None
     mark_schema = source.select(F.col(watermark_column).alias("mark")).schema
     replace_dataset(spark.createDataFrame([(new_mark,)], mark_schema), mark_location)
     return int(loaded["n"])
