@@ -20,6 +20,9 @@ from ledgerline.functions.text import capitalize as capitalize_fn
 from ledgerline.functions.text import upper_case as upper_case_fn
 from ledgerline.operators import cleaning
 from ledgerline.operators import columns as colops
+from ledgerline.plans.workspace import run_folder
+from ledgerline.sinks.parquet import replace_dataset
+from ledgerline.sources.parquet import read_dataset
 from ledgerline.tabs import read_tab
 
 # DuckDB: plain decimal test and date reading, shared by the SQL below.
@@ -130,25 +133,36 @@ def require_nonempty(spark: SparkSession, folder: str) -> DataFrame:
     return colops.require_nonempty(read_tab(spark, folder, "Vendedores"), "Vendedores")
 
 
+def write_silver(spark: SparkSession, cleaned: DataFrame, tab: str) -> DataFrame:
+    """Write a cleaned tab as its silver dataset in a new run folder; returns the written rows.
+
+    Writing evaluates every column, so a strict rule that fails stops the
+    job here, before anything is replaced.
+    """
+    location = f"{run_folder(spark, 'silver')}/{tab}"
+    replace_dataset(cleaned, location)
+    return read_dataset(spark, location)
+
+
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_tab(spark, folder, "Clientes")
+    return write_silver(spark, clean_tab(spark, folder, "Clientes"), "Clientes")
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_tab(spark, folder, "Produtos")
+    return write_silver(spark, clean_tab(spark, folder, "Produtos"), "Produtos")
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_tab(spark, folder, "Vendas")
+    return write_silver(spark, clean_tab(spark, folder, "Vendas"), "Vendas")
 
 
 def clean_sale_items(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_tab(spark, folder, "ItensVendas")
+    return write_silver(spark, clean_tab(spark, folder, "ItensVendas"), "ItensVendas")
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The sellers tab through the rule picker: it has no rule, so it passes unchanged."""
-    return cleaning.clean_table(read_tab(spark, folder, "Vendedores"), "Vendedores")
+    """The sellers tab through the rule picker: it has no rule, so it passes unchanged (with a warning)."""
+    return write_silver(spark, cleaning.clean_table(read_tab(spark, folder, "Vendedores"), "Vendedores"), "Vendedores")
 
 
 def upper_case(spark: SparkSession, folder: str) -> DataFrame:
