@@ -13,6 +13,7 @@ from conftest import assert_same_rows, check_against_sql
 from ledgerline.plans import sales_reports, streams
 from ledgerline.plans.cleaned import clean_tab
 from ledgerline.plans.snapshots import read_keyed_snapshot
+from ledgerline.sources.parquet import read_dataset
 from ledgerline.streaming import jobs
 from ledgerline.streaming.sources import parquet_stream
 
@@ -98,3 +99,21 @@ def test_dealership_days_close_after_lateness(spark, sf001):
 def test_stream_indicators_equal_batch_flagship(spark, sf001):
     got = streams.streaming_sales_indicators(spark, sf001).collect()
     assert got == sales_reports.sales_indicators(spark, sf001).collect()
+
+
+def test_running_revenue_restarts_without_double_counting(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    source = spark.read.parquet(f"{sf001}/shop_sale_items.parquet").withColumn("__n", F.monotonically_increasing_id())
+    staged = _split(source, 3, f"{scratch}/staged", "__n")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    schema = source.drop("__n").schema
+    static = (clean_tab(spark, sf001, "Produtos"), clean_tab(spark, sf001, "Vendas"), clean_tab(spark, sf001, "Clientes"))
+    for i, path in enumerate(staged):
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                os.link(f"{path}/{name}", f"{landing}/{i:03d}-{name}")
+        # Each wave is a fresh start of the job on the same checkpoint.
+        jobs.revenue_by_month(parquet_stream(spark, landing, schema), *static, f"{scratch}/months", f"{scratch}/ck")
+    got = read_dataset(spark, f"{scratch}/months").collect()
+    assert_same_rows(got, sales_reports.revenue_by_month(spark, sf001).collect())
