@@ -6,7 +6,6 @@ the same non-null sale id; repeated lines count once.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,25 +36,57 @@ def product_pair_counts(items: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
 
 
-def frequent_product_sets(items: DataFrame, min_fraction: float = 0.01, max_size: int = 3) -> DataFrame:
-    """Every set of 1..max_size ids contained in at least ``min_fraction`` of all baskets.
+def frequent_product_sets(items: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Every set of one, two or three ids contained in at least ``min_percent``% of all baskets.
 
-    Mined with Spark's distributed FP-Growth.  Its support threshold is set a
-    little below the target and the result is filtered with exact integer
-    arithmetic (support * 100 >= baskets for 1%), so rounding can never drop
-    or add a set.
+    Level-wise (Apriori) with DataFrame joins and exact integer thresholds
+    (support * 100 >= baskets * min_percent):
+
+    1. single ids are counted and the frequent ones kept;
+    2. baskets are cut down to frequent ids.  There are at most
+       100 / min_percent times the mean basket size of those, so even an
+       oversized basket (such as all orphan items under one sale id) yields
+       a bounded number of pairs;
+    3. pairs are counted by a self-join of the cut baskets on sale id;
+    4. a triple is a candidate only if its three pairs are frequent, and its
+       support is counted by matching candidates against each basket's pairs.
+
+    No basket is ever gathered into one row.
     """
     b = baskets(items)
-    transactions = b.groupBy("vendasid").agg(F.collect_set("produtoid").alias("items"))
-    ensure_checkpoint_dir(items.sparkSession)
-    transactions = transactions.checkpoint(eager=True)
-    n = transactions.count()
-    if n == 0:
-        return b.sparkSession.createDataFrame([], "items array<bigint>, size int, support bigint")
-    model = FPGrowth(itemsCol="items", minSupport=min_fraction * 0.99, minConfidence=1.0).fit(transactions)
-    scale = round(1 / min_fraction)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("support"))
+    spark = b.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = b.select(F.count_distinct("vendasid")).first()[0]
+    empty = spark.createDataFrame([], "items array<bigint>, size int, support bigint")
+    if not n:
+        return empty
+    frequent = F.col("support") * F.lit(100) >= F.lit(n * min_percent)
+
+    singles = b.groupBy("produtoid").agg(F.count(F.lit(1)).alias("support")).where(frequent)
+    cut = b.join(singles.select("produtoid"), "produtoid").checkpoint(eager=True)
+
+    left = cut.select("vendasid", F.col("produtoid").alias("a"))
+    right = cut.select("vendasid", F.col("produtoid").alias("b"))
+    basket_pairs = left.join(right, "vendasid").where(F.col("a") < F.col("b"))
+    pairs = basket_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support")).where(frequent)
+    pairs = pairs.checkpoint(eager=True)
+
+    # Candidate triples a < b < c whose three pairs are all frequent.
+    ab = pairs.select("a", "b")
+    ac = pairs.select("a", F.col("b").alias("c"))
+    bc = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    candidates = ab.join(ac, "a").where(F.col("b") < F.col("c")).join(bc, ["b", "c"], "left_semi")
+    # Each basket's frequent pairs (a, b) extended by a candidate c, kept when c is in the basket.
+    frequent_basket_pairs = basket_pairs.join(pairs.select("a", "b"), ["a", "b"], "left_semi")
+    extended = frequent_basket_pairs.join(candidates, ["a", "b"])
+    contained = extended.join(
+        cut.select("vendasid", F.col("produtoid").alias("c")), ["vendasid", "c"], "left_semi"
+    )
+    triples = contained.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("support")).where(frequent)
+
     return (
-        sets.where((F.size("items") <= max_size) & (F.col("support") * F.lit(scale) >= F.lit(n)))
+        singles.select(F.array("produtoid").alias("items"), "support")
+        .unionByName(pairs.select(F.array("a", "b").alias("items"), "support"))
+        .unionByName(triples.select(F.array("a", "b", "c").alias("items"), "support"))
         .select("items", F.size("items").alias("size"), F.col("support").cast("bigint").alias("support"))
     )

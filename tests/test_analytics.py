@@ -92,3 +92,36 @@ def test_pairs_are_ordered_and_positive(spark, sf001):
     pairs = analytics.product_pair_counts(spark, sf001)
     assert pairs.where(F.col("product_a") >= F.col("product_b")).count() == 0
     assert pairs.where(F.col("sales") <= 0).count() == 0
+
+
+def test_frequent_sets_match_brute_force_with_triples(spark):
+    # Made-up baskets: a frequent triple {1, 2, 3}, a hot basket with many ids, repeats and nulls.
+    import itertools
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for sale in range(400):
+        basket = set(rnd.sample(range(1, 40), rnd.randint(1, 5)))
+        if sale % 4 == 0:
+            basket |= {1, 2, 3}
+        rows += [(p, sale) for p in basket]
+        if sale % 10 == 0:
+            rows.append((next(iter(basket)), sale))  # a repeated line
+    rows += [(p, -1) for p in range(1, 200)] + [(None, 5), (7, None)]
+    from ledgerline.operators.baskets import frequent_product_sets
+    df = spark.createDataFrame(rows, "produtoid bigint, vendasid bigint")
+    got = {tuple(r["items"]): r["support"] for r in frequent_product_sets(df).collect()}
+    baskets: dict[int, set[int]] = {}
+    for p, v in rows:
+        if p is not None and v is not None:
+            baskets.setdefault(v, set()).add(p)
+    n = len(baskets)
+    expected = {}
+    for size in (1, 2, 3):
+        counts: dict[tuple, int] = {}
+        for items in baskets.values():
+            for combo in itertools.combinations(sorted(items), size):
+                counts[combo] = counts.get(combo, 0) + 1
+        expected.update({k: v for k, v in counts.items() if v * 100 >= n})
+    assert got == expected
+    assert (1, 2, 3) in got
