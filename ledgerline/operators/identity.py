@@ -1,10 +1,13 @@
 """Customer ids that are probably one person: shared name and state, linked transitively.
 
 Ids and (name key, state key) pairs form a bipartite graph; its connected
-components are found by min-label propagation, each round being two joins and
-two grouped minimums.  Every round is checkpointed, so the lineage stays
-short and a lost executor only costs the current round.  The number of rounds
-is the graph's diameter, which is small for customer records.
+components are found by min-label propagation with pointer jumping: each
+round takes, per id, the smallest label among the ids sharing a key with it,
+then replaces every label by its label's label.  Labels are always ids of the
+same component, so the result is the component's smallest id, reached in a
+number of rounds that grows with the logarithm of the longest chain.  Every
+round is checkpointed, so the lineage stays short and a lost executor only
+costs the current round.
 """
 
 from __future__ import annotations
@@ -32,10 +35,14 @@ def customer_identity_groups(customers: DataFrame, max_rounds: int = 50) -> Data
     for _ in range(max_rounds):
         per_key = links.join(labels, "id").groupBy("k").agg(F.min("label").alias("key_label"))
         offered = links.join(per_key, "k").groupBy("id").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "id", "left").select(
+        hooked = labels.join(offered, "id", "left").select(
+            "id", F.least("label", F.coalesce("offered", "label")).alias("label"), F.col("label").alias("before")
+        )
+        parents = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        updated = hooked.join(parents, "label", "left").select(
             "id",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.coalesce("offered", "label") < F.col("label")).alias("changed"),
+            F.least("label", F.coalesce("grand", "label")).alias("label"),
+            (F.least("label", F.coalesce("grand", "label")) < F.col("before")).alias("changed"),
         ).checkpoint(eager=True)
         moved = updated.where("changed").limit(1).count()
         labels = updated.select("id", "label")

@@ -125,3 +125,16 @@ def test_frequent_sets_match_brute_force_with_triples(spark):
         expected.update({k: v for k, v in counts.items() if v * 100 >= n})
     assert got == expected
     assert (1, 2, 3) in got
+
+
+def test_identity_groups_follow_long_chains(spark):
+    # Made-up customers: ids 1..60 chained pairwise through shared (name, state) keys, plus a loner.
+    from ledgerline.operators.identity import customer_identity_groups
+    rows = []
+    for i in range(1, 60):
+        rows += [(i, f"Pessoa {i}", "SP", "F", "gold"), (i + 1, f"pessoa  {i}", " sp", "F", "gold")]
+    rows += [(100, "Sozinho", "RJ", "M", "bronze"), (101, "", "RJ", "M", "bronze"), (None, "X", "SP", "F", "gold")]
+    df = spark.createDataFrame(rows, "ClienteID bigint, Cliente string, Estado string, Sexo string, Status string")
+    got = {r.clienteid: (r.group_id, r.group_size) for r in customer_identity_groups(df).collect()}
+    assert {k: v for k, v in got.items() if k <= 60} == {i: (1, 60) for i in range(1, 61)}
+    assert got[100] == (100, 1) and got[101] == (101, 1)
