@@ -19,7 +19,6 @@ from ledgerline.operators.quality import unreadable_numbers
 from ledgerline.plans.snapshots import merge_into_snapshot
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sinks.parquet import replace_dataset
-from ledgerline.sources.parquet import read_dataset
 from ledgerline.tabs import KNOWN_HEADERS
 
 
