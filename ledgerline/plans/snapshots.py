@@ -112,19 +112,23 @@ def merge_increment(spark: SparkSession, source: DataFrame, snapshot_location: s
     value cannot be placed after any mark, so every load takes them again;
     merging them by key is idempotent, so they still end up exactly once.
     """
+    # The mark travels as text and is cast back to the column's own type, so a
+    # zone-free timestamp never passes through a time-zone conversion.
+    mark_type = source.schema[watermark_column].dataType
     mark = None
     if _dataset_exists(spark, mark_location):
-        mark = read_dataset(spark, mark_location).first()["mark"]
+        mark = read_dataset(spark, mark_location).select(F.col("mark").cast("string")).first()[0]
     fresh = source if mark is None else source.where(
-        (F.col(watermark_column) > F.lit(mark)) | F.col(watermark_column).isNull()
+        (F.col(watermark_column) > F.lit(mark).cast(mark_type)) | F.col(watermark_column).isNull()
     )
-    loaded = fresh.select(F.count(F.lit(1)).alias("n"), F.max(watermark_column).alias("top")).first()
+    loaded = fresh.select(
+        F.count(F.lit(1)).alias("n"), F.max(watermark_column).cast("string").alias("top")
+    ).first()
     if loaded["n"] == 0:
         log.info("no rows after mark %s; snapshot unchanged", mark)
         return 0
     merge_into_snapshot(spark, fresh, snapshot_location, key, watermark_column, range_width)
-    seen = [v for v in (mark, loaded["top"]) if v is not None]
-    new_mark = max(seen) if seen else None
-    mark_schema = source.select(F.col(watermark_column).alias("mark")).schema
-    replace_dataset(spark.createDataFrame([(new_mark,)], mark_schema), mark_location)
+    seen = spark.createDataFrame([(mark,), (loaded["top"],)], "mark string")
+    new_mark = seen.select(F.max(F.col("mark").cast(mark_type)).alias("mark"))
+    replace_dataset(new_mark, mark_location)
     return int(loaded["n"])
