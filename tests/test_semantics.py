@@ -150,3 +150,18 @@ def test_cleaning_is_idempotent(worked):
 def test_no_python_udf_in_flagship_plan(worked):
     plan = indicators.sales_indicators(*worked)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from ledgerline.plans import analytics, cleaned, quality, sales_reports
+    queries = [cleaned.clean_sales, cleaned.month_bucket, sales_reports.revenue_by_month,
+               quality.late_entered_sales, analytics.dealership_monthly_revenue]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [sorted(map(str, q(spark, sf001).collect())) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/Sao_Paulo"]
