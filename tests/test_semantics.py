@@ -165,3 +165,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results["UTC"] == results["America/Sao_Paulo"]
+
+
+def test_flagship_plan_shuffles_items_once(spark, sf001):
+    from ledgerline.plans import sales_reports
+    plan = sales_reports.sales_indicators(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert forbidden not in plan
+    # Shuffles: item rows by sale id, sale rows by sale id, grouped sums by key, the final single-row fold.
+    shuffles = plan.count("Exchange ") - plan.count("BroadcastExchange ")
+    assert shuffles <= 4
+    assert plan.count("Exchange hashpartitioning(coalesce(vendasid") == 1
