@@ -13,9 +13,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.joins import sales_wide_table as wide_table_of
 from ledgerline.plans import sales_job, snapshots
-from ledgerline.plans.sales_reports import SALES_INDICATORS_SQL, SALES_WIDE_TABLE_SQL, cleaned_sales_tabs, sales_indicators
+from ledgerline.plans.sales_reports import SALES_INDICATORS_SQL, SALES_WIDE_TABLE_SQL, sales_indicators, wide_table
 from ledgerline.plans.workspace import run_folder
 from ledgerline.sinks.parquet import replace_dataset
 from ledgerline.sinks.serving import CatalogServingTable, publish
@@ -95,7 +94,7 @@ def publish_indicators(spark: SparkSession, folder: str) -> DataFrame:
 def sales_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """The joined item-product-sale-customer table, written once as a dataset for reports to share."""
     location = f"{run_folder(spark, 'wide')}/sales_wide"
-    replace_dataset(wide_table_of(*cleaned_sales_tabs(spark, folder)), location)
+    replace_dataset(wide_table(spark, folder), location)
     return read_dataset(spark, location)
 
 

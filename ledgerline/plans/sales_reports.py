@@ -157,8 +157,26 @@ def cleaned_sales_tabs(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     )
 
 
+WIDE_COLUMNS = (
+    "produtoid", "vendasid", "quantidade", "valorunitario", "valortotal", "desconto", "totalcomdesconto",
+    "produto", "preco", "vendedorid", "clienteid", "data", "total", "cliente", "estado", "sexo", "status",
+)
+
+
 def wide_table(spark: SparkSession, folder: str) -> DataFrame:
-    return joins.sales_wide_table(*cleaned_sales_tabs(spark, folder))
+    """The wide sales table over the cleaned tabs, built with one shuffle of the item rows.
+
+    Same rows and columns as ``joins.sales_wide_table`` (cleaned customers
+    never have a null id); sales meet customers before the items arrive.
+    """
+    lines = joins.report_lines(
+        *cleaned_sales_tabs(spark, folder),
+        item_columns=("quantidade", "valorunitario", "valortotal", "desconto", "totalcomdesconto"),
+        product_columns=("produto", "preco"),
+        sale_columns=("vendedorid", "clienteid", "data", "total"),
+        customer_columns=("cliente", "estado", "sexo", "status"),
+    )
+    return lines.select(*WIDE_COLUMNS)
 
 
 def join_items_products(spark: SparkSession, folder: str) -> DataFrame:
