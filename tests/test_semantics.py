@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import to_timestamp_or_null
 from ledgerline.functions.numeric import to_double_strict, to_numeric_or_null
@@ -176,3 +177,33 @@ def test_flagship_plan_shuffles_items_once(spark, sf001):
     shuffles = plan.count("Exchange ") - plan.count("BroadcastExchange ")
     assert shuffles <= 4
     assert plan.count("Exchange hashpartitioning(coalesce(vendasid") == 1
+
+
+def test_empty_tab_fails_ingest_and_writes_nothing(spark):
+    from ledgerline.plans.sales_job import ingest_sheet
+    from ledgerline.plans.workspace import run_folder
+    from ledgerline.sources.parquet import read_dataset
+    location = f"{run_folder(spark, 'empty-tab')}/Vendedores"
+    empty = spark.createDataFrame([], "VendedorID bigint, Vendedor string")
+    with pytest.raises(ValueError, match="no data rows"):
+        ingest_sheet(empty, "Vendedores", location)
+    with pytest.raises(Exception):
+        read_dataset(spark, location).collect()
+
+
+def test_gold_without_winner_publishes_nothing(spark, worked):
+    from ledgerline.plans.sales_job import SalesLayers, build_gold
+    from ledgerline.plans.workspace import run_folder
+    from ledgerline.sinks.parquet import replace_dataset
+    from ledgerline.sinks.serving import CatalogServingTable
+    root = run_folder(spark, "no-winner")
+    layers = SalesLayers.under(root)
+    items, products, sales, customers = worked
+    # No readable sale date anywhere, so no month can win.
+    undated = sales.withColumn("data", F.lit(None).cast("timestamp_ntz"))
+    for tab, df in (("ItensVendas", items), ("Produtos", products), ("Vendas", undated), ("Clientes", customers)):
+        replace_dataset(df, layers.silver_tab(tab))
+    serving = CatalogServingTable("indicadores_sem_vencedor", f"{root}/serving")
+    with pytest.raises(ValueError, match="no indicator row"):
+        build_gold(spark, layers, serving)
+    assert spark.catalog.tableExists("indicadores_sem_vencedor") is False
