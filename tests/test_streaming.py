@@ -26,8 +26,10 @@ STREAM_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[q.__name__ for q, _ in STREAM_CASES])
-def test_stream_final_result_matches_batch(spark, sf001, query, sql):
-    check_against_sql(query(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_final_result_matches_batch(spark, request, which, query, sql):
+    folder = request.getfixturevalue(which)
+    check_against_sql(query(spark, folder), sql, folder)
 
 
 def _split(df, parts: int, folder: str, order_by: str) -> list[str]:
