@@ -1,13 +1,7 @@
 """Customer ids that are probably one person: shared name and state, linked transitively.
 
-Ids and (name key, state key) pairs form a bipartite graph; its connected
-components are found by min-label propagation with pointer jumping: each
-round takes, per id, the smallest label among the ids sharing a key with it,
-then replaces every label by its label's label.  Labels are always ids of the
-same component, so the result is the component's smallest id, reached in a
-number of rounds that grows with the logarithm of the longest chain.  Every
-round is checkpointed, so the lineage stays short and a lost executor only
-costs the current round.
+Every id is linked to the smallest id of each (name key, state key) pair it is
+stored under, and the connected components of those links are the groups.
 """
 
 from __future__ import annotations
@@ -16,41 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import name_key, state_key
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.operators.components import connected_components
 
 
-def customer_identity_groups(customers: DataFrame, max_rounds: int = 50) -> DataFrame:
+def customer_identity_groups(customers: DataFrame) -> DataFrame:
     """(clienteid, group_id, group_size): group_id is the smallest id of the component."""
-    ensure_checkpoint_dir(customers.sparkSession)
     keyed = customers.where(F.col("ClienteID").isNotNull()).select(
         F.col("ClienteID").alias("id"), name_key("Cliente").alias("nk"), state_key("Estado").alias("sk")
     )
-    links = (
-        keyed.where(F.col("nk").isNotNull() & F.col("sk").isNotNull())
-        .select("id", F.struct("nk", "sk").alias("k"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = keyed.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = links.join(labels, "id").groupBy("k").agg(F.min("label").alias("key_label"))
-        offered = links.join(per_key, "k").groupBy("id").agg(F.min("key_label").alias("offered"))
-        hooked = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offered", "label")).alias("label"), F.col("label").alias("before")
-        )
-        parents = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        updated = hooked.join(parents, "label", "left").select(
-            "id",
-            F.least("label", F.coalesce("grand", "label")).alias("label"),
-            (F.least("label", F.coalesce("grand", "label")) < F.col("before")).alias("changed"),
-        ).checkpoint(eager=True)
-        moved = updated.where("changed").limit(1).count()
-        labels = updated.select("id", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("clienteid"), F.col("label").alias("group_id"), "group_size"
+    named = keyed.where(F.col("nk").isNotNull() & F.col("sk").isNotNull()).distinct()
+    smallest = named.groupBy("nk", "sk").agg(F.min("id").alias("b"))
+    links = named.join(smallest, ["nk", "sk"]).select(F.col("id").alias("a"), "b")
+    components = connected_components(links).withColumnRenamed("node", "id")
+    labels = keyed.select("id").distinct().join(components, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group_id")
     )
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select(F.col("id").alias("clienteid"), "group_id", "group_size")

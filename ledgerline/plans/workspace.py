@@ -1,25 +1,7 @@
-"""Where jobs write: a fresh run folder under the session's shared checkpoint directory.
-
-On a cluster ``spark.checkpoint.dir`` names shared storage every executor
-can reach, so datasets written there survive the loss of any executor.  When
-the session has none, a folder under the SQL warehouse directory is set as
-the checkpoint directory; it is never a machine-local temporary folder.
-"""
+"""Where jobs write: a fresh run folder under the session's shared checkpoint directory."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import SparkSession
-
-from ledgerline.session import ensure_checkpoint_dir
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, setting one under the warehouse only if none is set."""
-    return ensure_checkpoint_dir(spark)
-
+from ledgerline.staging import run_folder
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of the named job."""
-    return f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
+__all__ = ["run_folder"]

@@ -26,21 +26,20 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
     return builder.getOrCreate()
 
 
-_DEFAULT_CHECKPOINT_SUBDIR = "ledgerline-checkpoints"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory (``spark.checkpoint.dir``), set only when none is set.
+    """The session's checkpoint directory (``spark.checkpoint.dir``).
 
-    On a cluster the setting names shared storage every executor reaches, so
-    checkpointed data survives the loss of an executor.  Without one, a folder
-    under the SQL warehouse directory (also a cluster-wide location) is used.
+    On a cluster the setting must name shared storage every executor reaches,
+    so that written tables survive the loss of an executor; without it this
+    raises.  A local session has one machine only, and gets a folder under its
+    SQL warehouse directory.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/{_DEFAULT_CHECKPOINT_SUBDIR}"
     if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerline-checkpoints"
         sc.setCheckpointDir(root)
-    return (sc.getCheckpointDir() or root).rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
