@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, chat, language, line_quality, near_copies, packing, sharding
+from ledgerline.llm import bpe, chat, language, licenses, line_quality, near_copies, ngrams, packing, sharding
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decoded(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored by a model of six sevenths of them."""
+    docs = documents(spark, folder)
+    found = ngrams.scored(docs, docs.where(fold(7) != 2))
+    return found.select("doc_id", (fold(7) == 2).alias("held_out"), *[c for c in found.columns if c != "doc_id"])
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per license notice found in a document."""
+    found = licenses.scanned(documents(spark, folder))
+    return found.select("doc_id", F.explode("notices").alias("notice")).select("doc_id", "notice.*")
