@@ -107,8 +107,9 @@ def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
     return (grams >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)
 
 
-def places(grams: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
-    return mixed(grams + np.uint64((level * PROBES + probe) * int(_ODD) % (1 << 64))) % bits
+def places(grams: np.ndarray, steps: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
+    """Where a probe of a level lies; ``steps`` is a second hash of the grams."""
+    return (grams + steps * np.uint64(level * PROBES + probe)) % bits
 
 
 def filter_parts(train: DataFrame, parts: int) -> DataFrame:
@@ -131,10 +132,11 @@ def filter_parts(train: DataFrame, parts: int) -> DataFrame:
         n = np.bincount(inverse, np.frombuffer(b"".join(rows["n"]), "<u4"))
         levels = np.frexp(n)[1]
         size = np.uint64(BITS_PER_ENTRY * -(-int(levels.sum()) // 8) * 8)
-        bits = np.zeros(int(size), bool)
+        bits, steps = np.zeros(int(size), bool), mixed(grams * _ODD)
         for level in range(1, levels.max() + 1):
             for probe in range(PROBES):
-                bits[places(grams[levels >= level], level, probe, size)] = True
+                entered = levels >= level
+                bits[places(grams[entered], steps[entered], level, probe, size)] = True
         return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     rows = train.select("doc_id", "text").mapInArrow(gather, "part long, grams binary, n binary")
@@ -155,7 +157,8 @@ class Segment:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """How many levels each gram has here; 0 for one of another segment."""
-        found = np.zeros(len(grams), np.uint8)
+        grams, inverse = np.unique(grams, return_inverse=True)
+        found, steps = np.zeros(len(grams), np.uint8), mixed(grams * _ODD)
         part = part_of(grams, self.parts)
         size, start = self.sizes[part], self.starts[part]
         alive = np.flatnonzero(size)
@@ -163,10 +166,10 @@ class Segment:
         while len(alive):
             level += 1
             for probe in range(PROBES):
-                bit = start[alive] + places(grams[alive], level, probe, size[alive])
+                bit = start[alive] + places(grams[alive], steps[alive], level, probe, size[alive])
                 alive = alive[self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
             found[alive] = level
-        return found
+        return found[inverse]
 
 
 def counts_of(levels: np.ndarray) -> np.ndarray:
