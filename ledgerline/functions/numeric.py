@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 # Plain decimal number: sign, digits with an optional dot (or a leading dot),
 # optional exponent.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Whole number with an optional sign.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Amounts are summed as decimals with this many places, so sums do not depend
 # on partitioning or row order.
 AMOUNT_SCALE = 4
-AMOUNT_TYPE = "decimal(18,4)"
+AMOUNT_TYPE = "decimal(34,4)"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,9 +35,9 @@ def is_plain_decimal(c: Column | str) -> Column:
 
 
 def to_numeric_or_null(c: Column | str) -> Column:
-    """Text -> double; anything that is not a plain decimal becomes null. Never fails."""
+    """Text -> double; anything that is not a plain decimal, or too large for a double, becomes null. Never fails."""
     text = F.trim(_col(c).cast("string"))
-    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN) & (F.abs(text.cast("double")) < float("inf")), text.cast("double"))
 
 
 def to_double_strict(c: Column | str, label: str | None = None) -> Column:

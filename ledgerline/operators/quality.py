@@ -205,7 +205,7 @@ def customer_purchase_summary(sales: DataFrame, items: DataFrame) -> DataFrame:
     )
     per_sale = items.where(F.col("vendasid").isNotNull()).groupBy("vendasid").agg(
         F.count(F.lit(1)).alias("items"),
-        F.sum(F.round("valortotal", 4).cast("decimal(18,4)")).alias("revenue"),
+        F.sum(F.round("valortotal", 4).cast("decimal(34,4)")).alias("revenue"),
     )
     owned = buyers.where(F.col("vendasid").isNotNull()).select("clienteid", "vendasid").distinct()
     bought = owned.join(per_sale, "vendasid").groupBy("clienteid").agg(

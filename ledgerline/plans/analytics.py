@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import baskets, dealership, estimates, identity
 from ledgerline.plans.cleaned import CLEAN_SALE_ITEMS_SQL, clean_tab, ingested_tab
 from ledgerline.sources.sheets import infer_column_types as infer_types_of
-from ledgerline.tabs import DEALER_TABLES, KNOWN_HEADERS, read_tab, read_table
+from ledgerline.tabs import TAB_TABLES, DEALER_TABLES, KNOWN_HEADERS, read_tab, read_table
 
 BASKETS_SQL = f"""ci AS ({CLEAN_SALE_ITEMS_SQL}),
 b AS (SELECT DISTINCT vendasid, produtoid FROM ci WHERE vendasid IS NOT NULL AND produtoid IS NOT NULL)"""
@@ -67,7 +67,7 @@ def _infer_sql(tab: str, table: str) -> str:
   WHEN count({v}) = count(*) FILTER (WHERE regexp_full_match(trim({v}), '[+-]?[0-9]+') AND TRY_CAST(trim({v}) AS BIGINT) IS NOT NULL) THEN 'bigint'
   WHEN count({v}) = count(*) FILTER (WHERE regexp_full_match(trim({v}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
   ELSE 'string' END"""
-        parts.append(f"SELECT '{tab}' AS tab, '{name}' AS column_name, {pos} AS position, {decision} AS inferred_type FROM {table}")
+        parts.append(f"SELECT '{table}' AS tab, '{name}' AS column_name, {pos} AS position, {decision} AS inferred_type FROM {table}")
     return "\nUNION ALL\n".join(parts)
 
 
@@ -112,5 +112,5 @@ def dealership_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type each column of the five tabs would get at ingest."""
     return reduce(
-        DataFrame.unionByName, [infer_types_of(ingested_tab(spark, folder, tab), tab) for tab in KNOWN_HEADERS]
+        DataFrame.unionByName, [infer_types_of(ingested_tab(spark, folder, tab), table) for tab, table in TAB_TABLES.items()]
     )

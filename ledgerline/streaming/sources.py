@@ -9,14 +9,13 @@ from ledgerline.tabs import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stored Parquet table read as a stream of its files (new files in ``folder`` named like it)."""
-    schema = spark.read.parquet(table_path(folder, table)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(folder)
-    )
+    """A stored Parquet table read as a stream of its files, whether it is one file or a folder of part files."""
+    path = table_path(folder, table)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
