@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 1 << 15  # letter triples are hashed into so many slots per language
 SWITCH_PENALTY = 12.0
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
 UNKNOWN = "und"
 
 #: First and last code points of letters by script; letters elsewhere count as one further script.
@@ -138,9 +138,11 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
 
 def label_words(words: Words, n_texts: int, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The language number of every word: the best path per text, all texts of a block stepping together."""
-    summed = np.zeros((len(words.slot) + 1, len(model.languages)), np.float64)
-    np.cumsum(np.where(words.inside[:, None], model.log_probability[words.slot], 0), axis=0, out=summed[1:])
-    score = (summed[words.end] - summed[words.start]).astype(np.float32)
+    lengths = words.end - words.start
+    score = np.zeros((len(lengths), len(model.languages)), np.float32)
+    if len(lengths):
+        letters = model.log_probability[words.slot[words.inside]]
+        np.add.reduceat(letters, np.cumsum(lengths) - lengths, axis=0, out=score)
     score[~model.written_in[words.script]] -= 1000.0
     counts = np.bincount(words.text, minlength=n_texts)
     first = np.cumsum(counts) - counts
