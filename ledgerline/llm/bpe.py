@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tokenizers import PATTERN, read_ranks
 
-BLOCK_CHARS = 8_000_000
-KNOWN_PIECES = 400_000
+BLOCK_CHARS = 3_000_000
+KNOWN_PIECES = 300_000
 _END = -1
 
 
