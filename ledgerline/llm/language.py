@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 15  # letter triples are hashed into so many slots per language
 SWITCH_PENALTY = 12.0
 BLOCK_CHARS = 1_000_000
+WORDS_AT_ONCE = 20_000  # the scores of all letters are held for so many words
 UNKNOWN = "und"
 
 #: First and last code points of letters by script; letters elsewhere count as one further script.
@@ -140,9 +141,11 @@ def label_words(words: Words, n_texts: int, model: LanguageModel, penalty: float
     """The language number of every word: the best path per text, all texts of a block stepping together."""
     lengths = words.end - words.start
     score = np.zeros((len(lengths), len(model.languages)), np.float32)
-    if len(lengths):
-        letters = model.log_probability[words.slot[words.inside]]
-        np.add.reduceat(letters, np.cumsum(lengths) - lengths, axis=0, out=score)
+    slots, ends = words.slot[words.inside], np.cumsum(lengths)
+    for at in range(0, len(lengths), WORDS_AT_ONCE):
+        starts = (ends - lengths)[at : at + WORDS_AT_ONCE]
+        letters = model.log_probability[slots[starts[0] : ends[at + len(starts) - 1]]]
+        np.add.reduceat(letters, starts - starts[0], axis=0, out=score[at : at + len(starts)])
     score[~model.written_in[words.script]] -= 1000.0
     counts = np.bincount(words.text, minlength=n_texts)
     first = np.cumsum(counts) - counts
