@@ -108,8 +108,13 @@ def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def places(grams: np.ndarray, steps: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
-    """Where a probe of a level lies; ``steps`` is a second hash of the grams."""
-    return (grams + steps * np.uint64(level * PROBES + probe)) % bits
+    """Where a probe of a level lies; ``steps`` is a second hash of the grams.
+
+    The offset grows with the square of the probe's number.  Even steps alone could lead
+    a gram back to its own places, level after level.
+    """
+    n = level * PROBES + probe
+    return (grams + steps * np.uint64(n) + np.uint64(n * n * _BASE % (1 << 64)) >> np.uint64(32)) * bits >> np.uint64(32)
 
 
 def filter_parts(train: DataFrame, parts: int) -> DataFrame:
@@ -128,8 +133,8 @@ def filter_parts(train: DataFrame, parts: int) -> DataFrame:
                     names=["part", "grams", "n"])
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        grams, inverse = np.unique(np.frombuffer(b"".join(rows["grams"]), np.uint64), return_inverse=True)
-        n = np.bincount(inverse, np.frombuffer(b"".join(rows["n"]), "<u4"))
+        place, grams = pd.factorize(np.frombuffer(b"".join(rows["grams"]), np.uint64))
+        n = np.bincount(place, np.frombuffer(b"".join(rows["n"]), "<u4"))
         levels = np.frexp(n)[1]
         size = np.uint64(BITS_PER_ENTRY * -(-int(levels.sum()) // 8) * 8)
         bits, steps = np.zeros(int(size), bool), mixed(grams * _ODD)
@@ -157,7 +162,7 @@ class Segment:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """How many levels each gram has here; 0 for one of another segment."""
-        grams, inverse = np.unique(grams, return_inverse=True)
+        place, grams = pd.factorize(grams)
         found, steps = np.zeros(len(grams), np.uint8), mixed(grams * _ODD)
         part = part_of(grams, self.parts)
         size, start = self.sizes[part], self.starts[part]
@@ -169,7 +174,7 @@ class Segment:
                 bit = start[alive] + places(grams[alive], steps[alive], level, probe, size[alive])
                 alive = alive[self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
             found[alive] = level
-        return found[inverse]
+        return found[place]
 
 
 def counts_of(levels: np.ndarray) -> np.ndarray:

@@ -71,3 +71,10 @@ def test_alignment_keeps_the_longest_rising_anchors():
     a, b = "a the b the c".split(), "x a the y the b the c".split()
     pairs = licenses.aligned(a, b)
     assert all(a[i] == b[j] for i, j in pairs) and len(pairs) >= 4
+
+
+def test_probes_never_return_to_the_same_places():
+    """Steps of a fifth of the number range would repeat every five probes."""
+    gram, step, bits = np.array([12345], np.uint64), np.array([(1 << 64) // 5], np.uint64), np.uint64(8_000_000)
+    found = {int(ngrams.places(gram, step, level, probe, bits)[0]) for level in range(1, 41) for probe in range(ngrams.PROBES)}
+    assert len(found) == 40 * ngrams.PROBES
