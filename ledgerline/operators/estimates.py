@@ -60,7 +60,7 @@ def _misra_gries(batches: Iterator[pd.DataFrame], key: str, k: int) -> Iterator[
     rows = 0
     for batch in batches:
         rows += len(batch)
-        counts = batch[key].dropna().astype("int64").value_counts()
+        counts = batch.loc[batch["present"], key].value_counts()
         counters = counters.add(counts, fill_value=0).astype("int64")
         if len(counters) > k:
             # Subtract the (k+1)-th largest count from every counter and drop
@@ -81,7 +81,9 @@ def approx_top_products(items: DataFrame, key: str = "ProdutoID", min_share: flo
     which is the single pass over the items; the row total is then read from
     that small result and the candidates are filtered against it.
     """
-    summaries = items.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
+    # A null would turn its whole batch into floats, and large ids with it; nulls travel as a flag instead.
+    id_ = F.col(key).cast("bigint")
+    summaries = items.select(F.coalesce(id_, F.lit(0)).alias(key), id_.isNotNull().alias("present")).mapInPandas(
         lambda it: _misra_gries(it, key, k), "id bigint, rows bigint, is_total boolean"
     )
     ensure_checkpoint_dir(items.sparkSession)

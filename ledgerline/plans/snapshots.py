@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sinks.parquet import replace_dataset, write_if_nonempty
-from ledgerline.plans.workspace import run_folder
 from ledgerline.sources.parquet import read_dataset
+from ledgerline.staging import Stage
 
 log = logging.getLogger(__name__)
 
@@ -56,50 +56,34 @@ def read_keyed_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location).drop(RANGE_COLUMN)
 
 
-def latest_per_key(rows: DataFrame, key: str, order_by: str) -> DataFrame:
-    """The row with the largest ``order_by`` for each key."""
-    newest = Window.partitionBy(key).orderBy(F.desc_nulls_last(order_by))
-    return rows.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1).drop("__rank")
-
-
-def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Current rows whose key is not incoming, plus the newest incoming row of each key.
-
-    The current rows are only anti-joined against the incoming keys: when the
-    increment is small, Spark broadcasts its keys (by measured size) and the
-    current rows are filtered in place without being shuffled.
-    """
-    latest = latest_per_key(incoming, key, order_by)
-    kept = current.join(latest.select(key), key, "left_anti")
-    return kept.unionByName(latest.select(*current.columns))
-
-
 def merge_into_snapshot(spark: SparkSession, incoming: DataFrame, snapshot_location: str, key: str,
                         order_by: str, range_width: int = 1 << 20) -> None:
     """Merge rows into a snapshot partitioned by key range, rewriting only the ranges they touch.
 
+    Of each key the row with the largest ``order_by`` stays, whether it is stored
+    or incoming; at a tie the incoming one.  A row that arrives late therefore
+    never replaces a newer one.
+
     New keys of a growing table fall into the newest ranges, so a load
     rewrites a few partitions instead of the whole snapshot.  Only the touched
     ranges of the current snapshot are read (the semi-join on the partition
-    column prunes the scan).  The merged ranges are first written to a fresh
-    staging folder, then swapped in with dynamic partition overwrite, so a
-    failure leaves every range with its old or its new complete contents.
+    column prunes the scan).  The merged rows are first written to a staging
+    folder, then swapped in with dynamic partition overwrite, one file per range.
     """
-    latest = latest_per_key(incoming, key, order_by).withColumn(RANGE_COLUMN, key_range(key, range_width))
+    rows = incoming.withColumns({RANGE_COLUMN: key_range(key, range_width), "__incoming": F.lit(True)})
     if _dataset_exists(spark, snapshot_location, read_keyed_snapshot):
-        current = spark.read.parquet(snapshot_location)
-        touched = latest.select(RANGE_COLUMN).distinct()
-        in_touched = current.join(touched, RANGE_COLUMN, "left_semi")
-        kept = in_touched.join(latest.select(key), key, "left_anti")
-        merged = kept.unionByName(latest.select(*kept.columns))
-    else:
-        merged = latest
-    staging = run_folder(spark, "snapshot-merge")
-    merged.write.partitionBy(RANGE_COLUMN).parquet(staging)
+        touched = rows.select(RANGE_COLUMN).distinct()
+        stored = spark.read.parquet(snapshot_location).join(touched, RANGE_COLUMN, "left_semi")
+        rows = stored.withColumn("__incoming", F.lit(False)).unionByName(rows)
+    newest = Window.partitionBy(key).orderBy(F.desc_nulls_last(order_by), F.desc("__incoming"))
+    merged = rows.withColumn("__rank", F.row_number().over(newest)).where("__rank = 1").drop("__rank", "__incoming")
+    stage = Stage(spark, "snapshot-merge")
     (
-        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stage.keep(merged).repartition(RANGE_COLUMN)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(RANGE_COLUMN).parquet(snapshot_location)
     )
+    stage.drop_before(0)
 
 
 def merge_increment(spark: SparkSession, source: DataFrame, snapshot_location: str, mark_location: str,

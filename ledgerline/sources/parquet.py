@@ -10,7 +10,7 @@ from ledgerline.sinks.parquet import current_path
 def read_dataset(spark: SparkSession, location: str) -> DataFrame:
     """A dataset's current rows, with its column names, order and types.
 
-    A location without a dataset is an error (Spark raises ``PATH_NOT_FOUND``),
+    A location without a dataset is an error (``FileNotFoundError``),
     never an empty result.
     """
-    return spark.read.parquet(current_path(location))
+    return spark.read.parquet(current_path(spark, location))
