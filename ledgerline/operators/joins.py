@@ -16,9 +16,13 @@ threshold broadcasts them anyway.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
+from ledgerline.functions.numeric import rounded_amount
+
 _RIGHT_KEY = "__right_key"
+_SALE_KEY = ["__sale", "__no_sale"]
 
 
 def _key_family(t: DataType) -> str:
@@ -114,3 +118,52 @@ def report_lines(
     item_cols = [c for c in item_columns if c not in ("produtoid", "vendasid")]
     lines = left_join_null_safe(items.select("produtoid", "vendasid", *item_cols), sale_side, "vendasid")
     return left_join_null_safe(lines, products.select("produtoid", *product_columns), "produtoid")
+
+
+def _with_sale_key(df: DataFrame) -> DataFrame:
+    """Adds the sale id as a pair that is never null, so grouping and joining by it share one shuffle."""
+    return df.withColumns({"__sale": F.coalesce("vendasid", F.lit(0)), "__no_sale": F.col("vendasid").isNull()})
+
+
+def sums_per_sale(
+    items: DataFrame,
+    products: DataFrame,
+    sales: DataFrame,
+    customers: DataFrame,
+    measures: tuple[str, ...],
+    sale_columns: tuple[str, ...] = (),
+    customer_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """The wide table's measures summed per sale id before sales join, for reports grouped by sale or customer.
+
+    Grouped sums over these rows equal those over the wide table, but an id that
+    many items and many sales share, or lack, costs one row per sale instead of
+    one per pair.  Repeated product ids count as often as the wide table repeats
+    their items.
+    """
+    copies = products.groupBy("produtoid").agg(F.count(F.lit(1)).alias("__copies"))
+    lines = left_join_null_safe(items.select("produtoid", "vendasid", *measures), copies, "produtoid")
+    times = F.coalesce("__copies", F.lit(1))
+    sums = _with_sale_key(lines).groupBy(*_SALE_KEY).agg(*[F.sum(rounded_amount(m) * times).alias(m) for m in measures])
+    headers = sale_lines_with_customer(
+        sales.select("vendasid", "clienteid", *sale_columns),
+        customers.select("clienteid", *customer_columns),
+        ["vendasid", *sale_columns, *customer_columns],
+    )
+    return sums.join(_with_sale_key(headers), _SALE_KEY, "left").drop(*_SALE_KEY)
+
+
+def sums_per_product(
+    items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame, measures: tuple[str, ...]
+) -> DataFrame:
+    """The wide table's measures with product names, for reports grouped by product.
+
+    Sales are counted per id before the join, so every item stays one row and its
+    measures are multiplied by the number of sales it would pair with.
+    """
+    headers = sale_lines_with_customer(sales.select("vendasid", "clienteid"), customers.select("clienteid"), ["vendasid"])
+    pairs = _with_sale_key(headers).groupBy(*_SALE_KEY).agg(F.count(F.lit(1)).alias("__pairs"))
+    lines = _with_sale_key(items.select("produtoid", "vendasid", *measures)).join(pairs, _SALE_KEY, "left")
+    times = F.coalesce("__pairs", F.lit(1))
+    sums = lines.groupBy("produtoid").agg(*[F.sum(rounded_amount(m) * times).alias(m) for m in measures])
+    return left_join_null_safe(sums, products.select("produtoid", "produto"), "produtoid")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,18 +22,18 @@ from ledgerline.functions.text import blank_to_null, is_blank
 def reference_check(source: DataFrame, source_key: str, target: DataFrame, target_key: str, name: str) -> DataFrame:
     """Null and dangling references from ``source.source_key`` to ``target.target_key``.
 
-    One row: reference, null_refs, orphan_rows, orphan_ids.  The target's
-    distinct keys are aggregated before the join, so the join sees each key once.
+    One row: reference, null_refs, orphan_rows, orphan_ids.  Both sides are
+    reduced to one row per id before the join, so a hot or missing id is
+    combined before it is shuffled.
     """
     keys = target.select(F.col(target_key).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    keys = keys.withColumn("__found", F.lit(True))
-    refs = source.select(F.col(source_key).alias("__id"))
+    refs = source.groupBy(F.col(source_key).alias("__id")).agg(F.count(F.lit(1)).alias("__rows"))
     joined = refs.join(keys, refs["__id"] == keys["__ref"], "left")
-    orphan = F.col("__id").isNotNull() & F.col("__found").isNull()
+    orphan = F.col("__id").isNotNull() & F.col("__ref").isNull()
     return joined.agg(
-        F.count_if(F.col("__id").isNull()).alias("null_refs"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("__id"))).alias("orphan_ids"),
+        F.coalesce(F.sum(F.when(F.col("__id").isNull(), F.col("__rows"))), F.lit(0)).alias("null_refs"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_ids"),
     ).select(F.lit(name).alias("reference"), "null_refs", "orphan_rows", "orphan_ids")
 
 
@@ -165,16 +166,22 @@ def sale_total_reconciliation(sales: DataFrame, items: DataFrame, tolerance: flo
     return joined.where(F.col("total").isNull() | (F.abs("difference") > tolerance))
 
 
-def late_entered_sales(sales: DataFrame, min_days: int = 30, bucket_width: int = 1 << 16) -> DataFrame:
+def late_entered_sales(sales: DataFrame, min_days: int = 30) -> DataFrame:
     """Sales whose date is more than ``min_days`` before the latest date of any smaller sale id.
 
     A running maximum over sale ids, computed without a global window: ids are
-    cut into fixed-width buckets; inside a bucket a window gives the maximum
-    over smaller ids, and a small per-bucket table carries the maximum of all
-    earlier buckets.  No task ever holds more than one bucket.
+    cut at their quantiles into as many buckets of about equal row count as there
+    are shuffle partitions; inside a bucket a window gives the maximum over
+    smaller ids, and a small per-bucket table carries the maximum of all earlier
+    buckets.  How densely the ids are numbered makes no difference.
     """
     rows = sales.where(F.col("vendasid").isNotNull() & F.col("data").isNotNull()).select("vendasid", "data").distinct()
-    rows = rows.withColumn("bucket", F.floor(F.col("vendasid") / F.lit(bucket_width)).cast("bigint"))
+    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [part / parts for part in range(parts)]
+    cuts = rows.agg(F.percentile_approx("vendasid", shares, 100 * parts)).first()[0] or [0]
+    splits = [float("-inf"), *sorted({float(cut) for cut in cuts}), float("inf")]
+    place = Bucketizer(splits=splits, inputCol="__id", outputCol="bucket")
+    rows = place.transform(rows.withColumn("__id", F.col("vendasid").cast("double"))).drop("__id")
     within = Window.partitionBy("bucket").orderBy("vendasid").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("local_prior", F.max("data").over(within))
     per_bucket = rows.groupBy("bucket").agg(F.max("data").alias("bucket_max"))

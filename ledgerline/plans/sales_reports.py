@@ -198,34 +198,36 @@ def report_lines_of(spark: SparkSession, folder: str, **columns: tuple[str, ...]
     return joins.report_lines(*cleaned_sales_tabs(spark, folder), **columns)
 
 
+def sale_sums_of(spark: SparkSession, folder: str, *measures: str, **columns: tuple[str, ...]) -> DataFrame:
+    """Measures summed per sale, with the sale and customer columns a report groups by."""
+    return joins.sums_per_sale(*cleaned_sales_tabs(spark, folder), measures, **columns)
+
+
 def quantity_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    lines = report_lines_of(spark, folder, item_columns=("quantidade",), product_columns=("produto",))
-    return aggregates.quantity_by_product(lines)
+    return aggregates.quantity_by_product(joins.sums_per_product(*cleaned_sales_tabs(spark, folder), ("quantidade",)))
 
 
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
-    lines = report_lines_of(spark, folder, item_columns=("valortotal",), customer_columns=("cliente",))
-    return aggregates.revenue_by_customer(lines)
+    return aggregates.revenue_by_customer(sale_sums_of(spark, folder, "valortotal", customer_columns=("cliente",)))
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    lines = report_lines_of(spark, folder, item_columns=("valortotal",), sale_columns=("data",))
-    return aggregates.revenue_by_month(lines)
+    return aggregates.revenue_by_month(sale_sums_of(spark, folder, "valortotal", sale_columns=("data",)))
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    lines = report_lines_of(spark, folder, item_columns=("valortotal", "quantidade"), customer_columns=("estado",))
-    return aggregates.revenue_by_state(lines)
+    sums = sale_sums_of(spark, folder, "valortotal", "quantidade", customer_columns=("estado",))
+    return aggregates.revenue_by_state(sums)
 
 
 def revenue_by_seller(spark: SparkSession, folder: str) -> DataFrame:
-    lines = report_lines_of(spark, folder, item_columns=("valortotal", "quantidade"), sale_columns=("vendedorid",))
-    return aggregates.revenue_by_seller(lines)
+    sums = sale_sums_of(spark, folder, "valortotal", "quantidade", sale_columns=("vendedorid",))
+    return aggregates.revenue_by_seller(sums)
 
 
 def revenue_cube_state_month(spark: SparkSession, folder: str) -> DataFrame:
-    lines = report_lines_of(spark, folder, item_columns=("valortotal",), sale_columns=("data",), customer_columns=("estado",))
-    return aggregates.revenue_cube_state_month(lines)
+    sums = sale_sums_of(spark, folder, "valortotal", sale_columns=("data",), customer_columns=("estado",))
+    return aggregates.revenue_cube_state_month(sums)
 
 
 def top_product(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,31 @@ def test_hot_sale_id_is_split_and_counted(spark):
             name = f"c{sale % 97}"
             expected[name] = expected.get(name, 0.0) + 2.0
     assert rows == expected
+
+
+def test_sums_do_not_pair_items_and_sales_without_an_id(spark):
+    # Made-up tabs: 4,000 items and 3,000 sales have no sale id; sale 1 is on two rows, product 0 as well.
+    items = spark.range(4002).select(
+        F.when(F.col("id") >= 4000, F.lit(1)).cast("bigint").alias("vendasid"), (F.col("id") % 2).alias("produtoid"),
+        F.lit(1.0).alias("quantidade"), F.lit(0.5).alias("valortotal"))
+    sales = spark.range(3002).select(
+        F.when(F.col("id") >= 3000, F.lit(1)).cast("bigint").alias("vendasid"), (F.col("id") % 3).alias("clienteid"))
+    customers = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "clienteid bigint, cliente string")
+    products = spark.createDataFrame([(0, "p"), (0, "q"), (1, "r")], "produtoid bigint, produto string")
+    tabs = items, products, sales, customers
+    by_sale = joins.sums_per_sale(*tabs, ("valortotal",), customer_columns=("cliente",))
+    assert by_sale.count() == 3002
+    # Each sale without an id meets 2,000 items twice and 2,000 once; each row of sale 1 meets three lines.
+    assert dict(aggregates.revenue_by_customer(by_sale).collect()) == {
+        "a": 1000 * 3000.0 + 1.5, "b": 1000 * 3000.0 + 1.5, "c": 1000 * 3000.0}
+    by_product = aggregates.quantity_by_product(joins.sums_per_product(*tabs, ("quantidade",)))
+    assert dict(by_product.collect()) == dict.fromkeys("pqr", 2000 * 3000.0 + 2)
+
+
+def test_late_sales_with_sparse_ids(spark):
+    from ledgerline.operators.quality import late_entered_sales
+    rows = spark.range(1000).select(
+        (F.col("id") * 10**12).alias("vendasid"),
+        F.when(F.col("id") == 700, F.lit("2024-01-01")).otherwise(F.lit("2024-06-01")).cast("timestamp_ntz").alias("data"))
+    assert [r.vendasid for r in late_entered_sales(rows).collect()] == [700 * 10**12]
+    assert late_entered_sales(rows.limit(0)).count() == 0
