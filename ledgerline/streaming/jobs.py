@@ -23,6 +23,7 @@ from ledgerline.tabs import KNOWN_HEADERS
 
 
 ITEM_MEASURE_HEADERS = ("Quantidade", "ValorUnitario", "ValorTotal", "Desconto", "TotalComDesconto")
+SURPLUS = "surplus"
 
 
 def _run(query: StreamingQuery) -> None:
@@ -158,8 +159,8 @@ def dealership_daily_revenue(rows: DataFrame, output_location: str, checkpoint:
 
 
 def tab_export_schema(tab: str) -> StructType:
-    """All-text schema of a tab's export files, plus the source file name."""
-    return StructType([StructField(name, StringType()) for name in KNOWN_HEADERS[tab]])
+    """All-text schema of a tab's export files, with one more column that shows whether a line is longer."""
+    return StructType([StructField(name, StringType()) for name in (*KNOWN_HEADERS[tab], SURPLUS)])
 
 
 def ingest_tab_exports(stream: DataFrame, tab: str, raw_location: str, set_aside_location: str,
@@ -168,23 +169,24 @@ def ingest_tab_exports(stream: DataFrame, tab: str, raw_location: str, set_aside
 
     ``stream`` reads the files without using their first line as a header
     (``header=false``) and carries the source file name in ``source_file``.
-    Within each micro-batch, a file counts as good when one of its rows is
-    exactly the tab's known header; its other rows are appended.  Files
-    without the known header are recorded in ``set_aside_location`` and not
-    ingested.  Each batch is written under its own ``batch_id`` partition
+    Within each micro-batch, a file counts as good when its first line is
+    exactly the tab's known header, without further columns; its other rows are
+    appended, but for repeated header lines.  Other files are recorded in
+    ``set_aside_location`` and not ingested.  Each batch is written under its own ``batch_id`` partition
     with dynamic overwrite, so a replayed batch replaces its own output.
     """
     headers = KNOWN_HEADERS[tab]
     ids = id_columns if id_columns is not None else tuple(h for h in headers if h.endswith("ID"))
-    is_header = F.lit(True)
+    is_header = F.col(SURPLUS).isNull()
     for name in headers:
         is_header = is_header & F.col(name).eqNullSafe(F.lit(name))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("__is_header", is_header)
-        files = flagged.groupBy("source_file").agg(F.max(F.col("__is_header").cast("int")).alias("__good"))
+        # A file is read by one task from top to bottom, so its first line has the smallest number.
+        flagged = batch.withColumns({"__is_header": is_header, "__line": F.monotonically_increasing_id()})
+        files = flagged.groupBy("source_file").agg(F.min_by("__is_header", "__line").alias("__good"))
         joined = flagged.join(files, "source_file")
-        good = joined.where((F.col("__good") == 1) & ~F.col("__is_header"))
+        good = joined.where(F.col("__good") & ~F.col("__is_header"))
         typed = good.select(
             *[
                 (F.trim(blank_to_null(F.col(h))).cast("bigint") if h in ids else blank_to_null(F.col(h))).alias(h)
@@ -195,7 +197,7 @@ def ingest_tab_exports(stream: DataFrame, tab: str, raw_location: str, set_aside
             typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(raw_location)
         )
-        rejected = files.where(F.col("__good") == 0).select("source_file", F.lit(batch_id).alias("batch_id"))
+        rejected = files.where(~F.col("__good")).select("source_file", F.lit(batch_id).alias("batch_id"))
         (
             rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(set_aside_location)

@@ -46,23 +46,6 @@ DEALER_TABLES: dict[str, str] = {
 }
 
 
-# Stored layout of the project's tables: tab ids are integers and every other
-# tab cell is text as typed; the dealership tables carry their declared types.
-TABLE_SCHEMAS: dict[str, str] = {
-    "shop_customers": "ClienteID bigint, Cliente string, Estado string, Sexo string, Status string",
-    "shop_sellers": "VendedorID bigint, Vendedor string",
-    "shop_products": "ProdutoID bigint, Produto string, Preco string",
-    "shop_sales": "VendasID bigint, VendedorID bigint, ClienteID bigint, Data string, Total string",
-    "shop_sale_items": "ProdutoID bigint, VendasID bigint, Quantidade string, ValorUnitario string, "
-                       "ValorTotal string, Desconto string, TotalComDesconto string",
-    "dealer_vehicles": "id_veiculos bigint, nome string, tipo string, valor decimal(12,2), "
-                       "data_atualizacao timestamp_ntz",
-    "dealerships": "id_concessionarias bigint, concessionaria string, id_cidades bigint, data_inclusao timestamp_ntz",
-    "vehicle_sales": "id_vendas bigint, id_veiculos bigint, id_concessionarias bigint, id_vendedores bigint, "
-                     "id_clientes bigint, valor_pago decimal(12,2), data_venda timestamp_ntz, data_inclusao timestamp_ntz",
-}
-
-
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
@@ -70,12 +53,10 @@ def table_path(folder: str, table: str) -> str:
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One stored table of the folder, as a lazy Parquet scan.
 
-    Tables with a known layout are read with that schema, which spares the
-    footer reads (and, over many files, the job) of schema inference.
+    The columns are those of all its files together, so a column that newer files
+    have added is read too; it is null in the rows of older files.
     """
-    schema = TABLE_SCHEMAS.get(table)
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(folder, table))
+    return spark.read.option("mergeSchema", True).parquet(table_path(folder, table))
 
 
 def read_tab(spark: SparkSession, folder: str, tab: str) -> DataFrame:

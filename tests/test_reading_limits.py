@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import to_timestamp_or_null
 from ledgerline.functions.numeric import sum_amount, to_numeric_or_null
 from ledgerline.staging import run_folder
+from ledgerline.streaming.jobs import ingest_tab_exports, read_ingested, read_tab_export_stream
 from ledgerline.streaming.sources import table_stream
+from ledgerline.tabs import KNOWN_HEADERS, read_table
 
 
 def test_line_breaks_and_infinities_are_unreadable(spark):
@@ -27,3 +31,25 @@ def test_a_table_of_several_files_streams_whole(spark):
     stream = table_stream(spark, folder, "numbers").writeStream.format("memory").queryName("numbers").trigger(availableNow=True)
     stream.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
     assert spark.table("numbers").agg(F.sum("id")).first()[0] == sum(range(90))
+
+
+def test_a_column_added_by_newer_files_is_read(spark):
+    folder = run_folder(spark, "grown")
+    spark.createDataFrame([(1, "Ana")], "VendedorID bigint, Vendedor string").write.parquet(f"{folder}/shop_sellers.parquet")
+    newer = spark.createDataFrame([(2, "Rui", "Sul")], "VendedorID bigint, Vendedor string, Regiao string")
+    newer.write.mode("append").parquet(f"{folder}/shop_sellers.parquet")
+    got = read_table(spark, folder, "shop_sellers")
+    assert sorted(map(tuple, got.collect())) == [(1, "Ana", None), (2, "Rui", "Sul")]
+
+
+def test_export_files_need_exactly_the_known_first_line(spark, tmp_path):
+    # Made-up export files: one good, one with a further column, one whose header comes second.
+    header = ",".join(KNOWN_HEADERS["Vendedores"])
+    for name, lines in {"good": [header, "1,Ana"], "wider": [f"{header},Regiao", "2,Rui,Sul"], "late": ["3,Eva", header]}.items():
+        Path(tmp_path, f"{name}.csv").write_text("\n".join(lines) + "\n")
+    root = run_folder(spark, "exports")
+    stream = read_tab_export_stream(spark, str(tmp_path), "Vendedores", max_files_per_trigger=3)
+    ingest_tab_exports(stream, "Vendedores", f"{root}/raw", f"{root}/aside", f"{root}/checkpoint")
+    assert [tuple(r) for r in read_ingested(spark, f"{root}/raw").collect()] == [(1, "Ana")]
+    aside = {Path(r.source_file).stem for r in spark.read.parquet(f"{root}/aside").collect()}
+    assert aside == {"wider", "late"}
