@@ -15,7 +15,7 @@ from ledgerline.staging import run_folder
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that many documents of a source share; drop short, repetitive and depleted documents."""
     counts = free_name(docs, "counts")
-    judged = line_quality.without_shared_lines(docs.withColumn(counts, line_quality.text_counts(F.col("text"))))
+    judged = line_quality.without_shared_lines(docs.withColumn(counts, line_quality.text_counts(F.col("text"))), keep_first=True)
     return judged.where(~line_quality.base_failed(F.col(counts)) & ~F.col("depleted")).select(*docs.columns)
 
 

@@ -4,12 +4,16 @@
 counts, per host, how many different documents hold each line, removes the
 lines above a limit and says how much of each text remains.
 
+The common lines of a large group of near copies look like a site's footer.
+With ``keep_first`` the document with the smallest id that holds a shared line
+keeps it, so that one whole member is left for near-copy removal to keep.
+
 Copies of one document count once: a document is known to a line by its *other*
-lines (the smallest hash among them), so a text copied a thousand times does
-not make its own lines look like a site's footer.  Counting happens per (host,
-line, document) and then per (host, line), with partial sums before each
-shuffle, so neither a host with a third of all documents nor a line that they
-all hold meets in one task.
+lines (the smallest hash among them), so a text copied a thousand times does not
+make its own lines look like a site's footer.  Counting happens per (host, line,
+document) and then per (host, line), with partial sums before each shuffle, so
+neither a host with a third of all documents nor a line that they all hold meets
+in one task.
 """
 
 from __future__ import annotations
@@ -84,31 +88,33 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\P{L}+", " "))
 
 
-def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, keep_first: bool = False) -> DataFrame:
     """``docs`` (doc_id, source, text, ...) without shared lines, and with ``share_left`` and ``depleted`` added.
 
-    A line goes if more than ``max_documents`` different documents of the same
-    source hold it; lines of under 20 letters stay.  ``share_left`` is the part
-    of the text's long lines that remains (1 if nothing was removed), and a
-    text is depleted when it is under 0.3.  Null texts stay null and are not
-    depleted; documents without a source count as one host.  Other columns are
-    passed on; columns named share_left or depleted are replaced.
+    A line goes if more than ``max_documents`` different documents of the same source
+    hold it; lines of under 20 letters stay.  With ``keep_first`` the one with the
+    smallest doc_id keeps the line: use it where near copies are removed later.
+    ``share_left`` is the part of the text's long lines that remains (1 if nothing
+    was removed), and a text is depleted when it is under 0.3.  Null texts stay
+    null and are not depleted; documents without a source count as one host.
+    Other columns are passed on; columns named share_left or depleted are
+    replaced.
     """
     lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), _long_lines(F.col("text")).alias("lines"))
     hashes = F.sort_array(F.array_distinct(F.col("lines.line")))
     known_by = lambda h, line: F.when(line == h[0], F.coalesce(F.get(h, F.lit(1)), F.lit(0))).otherwise(h[0])
     shared = (
         lines.where(F.size("lines") > 0)
-        .select("host", F.explode(let(hashes, lambda h: F.transform(
+        .select("doc_id", "host", F.explode(let(hashes, lambda h: F.transform(
             h, lambda x: F.struct(x.alias("line"), known_by(h, x).alias("document"))))).alias("at"))
-        .groupBy("host", "at.line", "at.document").agg(F.lit(1).alias("one"))
-        .groupBy("host", "line").agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > max_documents).select("host", "line")
+        .groupBy("host", "at.line", "at.document").agg(F.min("doc_id").alias("keeper"))
+        .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("keeper").alias("keeper"))
+        .where(F.col("documents") > max_documents).select("host", "line", "keeper")
     )
     removed = (
         lines.select("doc_id", "host", F.explode("lines").alias("at"))
         .select("doc_id", "host", "at.line", "at.chars")
-        .join(shared, ["host", "line"])
+        .join(shared, ["host", "line"]).where((F.col("doc_id") != F.col("keeper")) | F.lit(not keep_first))
         .groupBy("doc_id").agg(F.collect_set("line").alias("gone"), F.sum("chars").alias("chars"))
     )
     gone = free_name(docs, "gone")

@@ -22,7 +22,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its text measures, and whether it passes them and keeps enough of its lines."""
     docs = documents(spark, folder).select("doc_id", "source", "text")
     counts = docs.withColumn("counts", line_quality.text_counts(F.col("text")))
-    judged = line_quality.without_shared_lines(counts)
+    judged = line_quality.without_shared_lines(counts, keep_first=True)
     failed = line_quality.base_failed(F.col("counts"))
     return judged.select(
         "doc_id", "counts.*", failed.alias("base_failed"), (~failed & ~F.col("depleted")).alias("kept"), "share_left"

@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import bpe, chat, fingerprints, language, line_quality, near_copies, packing, sharding
 from ledgerline.llm.tokenizers import PATTERN, RankTokenizer, read_ranks
 
@@ -80,6 +81,21 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert got[0].gone == "own"
 
 
+def test_one_of_many_near_copies_stays_whole(spark):
+    """A thousand made-up texts of five lines, each with one other word changed."""
+    rng = random.Random(11)
+    letters = lambda: "".join(rng.choices("abcdefghijklmnop", k=7))
+    base = [[letters() for _ in range(12)] for _ in range(5)]
+    texts = []
+    for _ in range(1000):
+        line, word = rng.randrange(5), rng.randrange(12)
+        texts.append("\n".join(" ".join(letters() if (i, j) == (line, word) else w for j, w in enumerate(x)) for i, x in enumerate(base)))
+    first = line_quality.without_shared_lines(rows(spark, texts), keep_first=True).orderBy("doc_id").first()
+    assert (first.text, first.share_left, first.depleted) == (texts[0], 1.0, False)
+    kept = corpus_pipeline.quality_rules(spark, rows(spark, texts), "").collect()
+    assert texts[0] in [r.text for r in kept]
+
+
 def reachable(prints, bits):
     group = {i: i for i in prints}
     for a, b in itertools.combinations(prints, 2):
