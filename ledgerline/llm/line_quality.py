@@ -8,12 +8,12 @@ The common lines of a large group of near copies look like a site's footer.
 With ``keep_first`` the document with the smallest id that holds a shared line
 keeps it, so that one whole member is left for near-copy removal to keep.
 
-Copies of one document count once: a document is known to a line by its *other*
-lines (the smallest hash among them), so a text copied a thousand times does not
-make its own lines look like a site's footer.  Counting happens per (host, line,
-document) and then per (host, line), with partial sums before each shuffle, so
-neither a host with a third of all documents nor a line that they all hold meets
-in one task.
+Copies of one document count once: a document is known by the hash of its whole
+text, so a text copied a thousand times does not make its own lines look like a
+site's footer, while pages that differ in a number alone are counted.  Counting
+happens per (host, line, document) and then per (host, line), with partial sums
+before each shuffle, so neither a host with a third of all documents nor a line
+that they all hold meets in one task.
 """
 
 from __future__ import annotations
@@ -100,14 +100,12 @@ def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, ke
     Other columns are passed on; columns named share_left or depleted are
     replaced.
     """
-    lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), _long_lines(F.col("text")).alias("lines"))
-    hashes = F.sort_array(F.array_distinct(F.col("lines.line")))
-    known_by = lambda h, line: F.when(line == h[0], F.coalesce(F.get(h, F.lit(1)), F.lit(0))).otherwise(h[0])
+    lines = docs.select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("document"),
+        _long_lines(F.col("text")).alias("lines"))
     shared = (
-        lines.where(F.size("lines") > 0)
-        .select("doc_id", "host", F.explode(let(hashes, lambda h: F.transform(
-            h, lambda x: F.struct(x.alias("line"), known_by(h, x).alias("document"))))).alias("at"))
-        .groupBy("host", "at.line", "at.document").agg(F.min("doc_id").alias("keeper"))
+        lines.select("doc_id", "host", "document", F.explode(F.array_distinct("lines.line")).alias("line"))
+        .groupBy("host", "line", "document").agg(F.min("doc_id").alias("keeper"))
         .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("keeper").alias("keeper"))
         .where(F.col("documents") > max_documents).select("host", "line", "keeper")
     )

@@ -96,6 +96,12 @@ def test_one_of_many_near_copies_stays_whole(spark):
     assert texts[0] in [r.text for r in kept]
 
 
+def test_pages_of_shared_lines_and_numbers_are_depleted(spark):
+    site = ["welcome to the bicycle shop of the town", "prices hold while stocks last", "read more about our bicycles"]
+    got = line_quality.without_shared_lines(rows(spark, ["\n".join([*site, f"No. {i}"]) for i in range(100)])).collect()
+    assert all(r.depleted and r.text == f"No. {r.doc_id}" for r in got)
+
+
 def reachable(prints, bits):
     group = {i: i for i in prints}
     for a, b in itertools.combinations(prints, 2):
