@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.columns import free_name, let, words
 
 MAX_DOCUMENTS = 20  # a line in more documents of a host than this is removed
-MIN_LINE_CHARS = 20  # shorter lines repeat by chance and stay
+SHORT_LINE_CHARS = 20  # shorter lines also repeat by chance, so more documents may hold them:
+SHORT_LINE_FACTOR = 10  # so many times the limit of other lines
 MIN_SHARE_LEFT = 0.3  # a text that keeps less than this is depleted
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -92,22 +93,23 @@ def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, ke
     """``docs`` (doc_id, source, text, ...) without shared lines, and with ``share_left`` and ``depleted`` added.
 
     A line goes if more than ``max_documents`` different documents of the same source
-    hold it; lines of under 20 letters stay.  With ``keep_first`` the one with the
-    smallest doc_id keeps the line: use it where near copies are removed later.
-    ``share_left`` is the part of the text's long lines that remains (1 if nothing
-    was removed), and a text is depleted when it is under 0.3.  Null texts stay
-    null and are not depleted; documents without a source count as one host.
-    Other columns are passed on; columns named share_left or depleted are
-    replaced.
+    hold it, or ten times as many for a line of under 20 letters.  With
+    ``keep_first`` the one with the smallest doc_id keeps the line: use it where
+    near copies are removed later.  ``share_left`` is the part of the text's
+    letters that remains (1 if nothing was removed), and a text is depleted when
+    it is under 0.3.  Null texts stay null and are not depleted; documents without
+    a source count as one host.  Other columns are passed on; columns named
+    share_left or depleted are replaced.
     """
     lines = docs.select(
         "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("document"),
-        _long_lines(F.col("text")).alias("lines"))
+        _lines(F.col("text")).alias("lines"))
     shared = (
-        lines.select("doc_id", "host", "document", F.explode(F.array_distinct("lines.line")).alias("line"))
-        .groupBy("host", "line", "document").agg(F.min("doc_id").alias("keeper"))
-        .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("keeper").alias("keeper"))
-        .where(F.col("documents") > max_documents).select("host", "line", "keeper")
+        lines.select("doc_id", "host", "document", F.explode(F.array_distinct("lines")).alias("at"))
+        .groupBy("host", "at.line", "at.chars", "document").agg(F.min("doc_id").alias("keeper"))
+        .groupBy("host", "line", "chars").agg(F.count("*").alias("documents"), F.min("keeper").alias("keeper"))
+        .where(F.col("documents") > F.when(F.col("chars") < SHORT_LINE_CHARS, SHORT_LINE_FACTOR).otherwise(1) * max_documents)
+        .select("host", "line", "keeper")
     )
     removed = (
         lines.select("doc_id", "host", F.explode("lines").alias("at"))
@@ -117,7 +119,7 @@ def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, ke
     )
     gone = free_name(docs, "gone")
     removed = removed.select("doc_id", F.struct("gone", "chars").alias(gone))
-    whole = F.aggregate(_long_lines(F.col("text"))["chars"], F.lit(0).cast("long"), lambda n, x: n + x)
+    whole = F.aggregate(_lines(F.col("text"))["chars"], F.lit(0).cast("long"), lambda n, x: n + x)
     measured = docs.drop("share_left", "depleted").withColumn("share_left", whole.cast("double"))
     joined = measured.join(removed, "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(F.col(gone)["gone"], F.xxhash64(normal_line(x))))
@@ -131,10 +133,10 @@ def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, ke
     )
 
 
-def _long_lines(text: Column) -> Column:
-    """Hash and length of every line of at least 20 letters, repeats included."""
+def _lines(text: Column) -> Column:
+    """Hash and length of every line with a letter, repeats included."""
     normal = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), normal_line)
     return F.transform(
-        F.filter(normal, lambda x: F.char_length(x) >= MIN_LINE_CHARS),
+        F.filter(normal, lambda x: F.char_length(x) > 0),
         lambda x: F.struct(F.xxhash64(x).alias("line"), F.char_length(x).cast("long").alias("chars")),
     )

@@ -102,6 +102,14 @@ def test_pages_of_shared_lines_and_numbers_are_depleted(spark):
     assert all(r.depleted and r.text == f"No. {r.doc_id}" for r in got)
 
 
+def test_short_lines_of_very_many_documents_go(spark):
+    own = [f"a line of its own {'abcdefghij'[i % 10] * (i // 10 + 3)}" for i in range(300)]
+    texts = [f"{x}\nAll rights reserved\n{'Thanks' if i < 150 else '版权所有'}" for i, x in enumerate(own)] + ["All rights reserved\n1"]
+    got = line_quality.without_shared_lines(rows(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [t.replace("All rights reserved\n", "") for t in texts]
+    assert [r.depleted for r in got] == [False] * 300 + [True]
+
+
 def reachable(prints, bits):
     group = {i: i for i in prints}
     for a, b in itertools.combinations(prints, 2):
