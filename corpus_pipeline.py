@@ -13,10 +13,12 @@ from ledgerline.staging import run_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that many documents of a source share; drop short, repetitive and depleted documents."""
+    """Remove lines that many documents of a source share; drop documents short, repetitive or depleted before or after."""
     counts = free_name(docs, "counts")
     judged = line_quality.without_shared_lines(docs.withColumn(counts, line_quality.text_counts(F.col("text"))), keep_first=True)
-    return judged.where(~line_quality.base_failed(F.col(counts)) & ~F.col("depleted")).select(*docs.columns)
+    passed = judged.where(~line_quality.base_failed(F.col(counts)) & ~F.col("depleted"))
+    rest_failed = line_quality.base_failed(line_quality.text_counts(F.col("text")))
+    return passed.where(F.when(F.col("share_left") < 1, ~rest_failed).otherwise(True)).select(*docs.columns)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -110,6 +110,15 @@ def test_short_lines_of_very_many_documents_go(spark):
     assert [r.depleted for r in got] == [False] * 300 + [True]
 
 
+def test_texts_left_short_by_line_removal_are_dropped(spark):
+    rng = random.Random(12)
+    letters = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n))
+    notice = letters(36)
+    texts = [f"{letters(24)}\n{notice}" for _ in range(30)] + [f"{letters(60)}\n{notice}"]
+    kept = corpus_pipeline.quality_rules(spark, rows(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 30]
+
+
 def reachable(prints, bits):
     group = {i: i for i in prints}
     for a, b in itertools.combinations(prints, 2):
