@@ -22,9 +22,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in a known language, learned from the labelled ones."""
+    """Drop documents that are in none of the languages learned from the labelled ones."""
     found = language.identified(docs, language.learn(docs))
-    unknown = found.where(F.col("lang") == language.UNKNOWN).select("doc_id")
+    unknown = found.where((F.col("lang") == language.UNKNOWN) | (F.col("fit") < language.MIN_FIT)).select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -7,6 +7,10 @@ first narrows the languages down to those written in it.  Viterbi then labels
 all words at once: staying in a language is free, switching costs a penalty, so
 that single ambiguous words follow their neighbours while a real change of
 language is found.
+
+The most likely of the known languages can still be wrong, as none of them may be
+the text's.  ``fit`` says how well the text matches what it was labelled as: its
+mean log probability per letter, less what is usual for the language.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ SWITCH_PENALTY = 12.0
 BLOCK_CHARS = 1_000_000
 WORDS_AT_ONCE = 20_000  # the scores of all letters are held for so many words
 UNKNOWN = "und"
+MIN_FIT = -1.5  # texts below this are in none of the known languages
 
 #: First and last code points of letters by script; letters elsewhere count as one further script.
 SCRIPTS = {
@@ -88,6 +93,8 @@ class LanguageModel:
     languages: list[str]
     log_probability: np.ndarray  # slot by language
     written_in: np.ndarray  # script by language: whether the language uses it
+    seen: np.ndarray  # by script: whether any language uses it
+    usual: np.ndarray  # mean log probability of a letter in the language's own texts
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
@@ -121,8 +128,11 @@ def learn(labelled: DataFrame) -> LanguageModel:
     triples, scripts = counts[:SLOTS], counts[SLOTS:]
     smooth = triples + 0.1
     written = scripts >= 0.01 * np.maximum(scripts.sum(0), 1)
-    written[~written.any(1)] = True  # an unseen script leaves all languages open
-    return LanguageModel(languages, np.log(smooth / smooth.sum(0)).astype(np.float32), written)
+    seen = written.any(1)
+    written[~seen] = True  # an unseen script leaves all languages open
+    log_probability = np.log(smooth / smooth.sum(0))
+    usual = (triples * log_probability).sum(0) / np.maximum(triples.sum(0), 1)
+    return LanguageModel(languages, log_probability.astype(np.float32), written, seen, usual)
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
@@ -137,8 +147,11 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
         yield block
 
 
-def label_words(words: Words, n_texts: int, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> np.ndarray:
-    """The language number of every word: the best path per text, all texts of a block stepping together."""
+def label_words(words: Words, n_texts: int, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> tuple[np.ndarray, np.ndarray]:
+    """The language number of every word and its log probability less the usual one.
+
+    The languages are the best path per text, all texts of a block stepping together.
+    """
     lengths = words.end - words.start
     score = np.zeros((len(lengths), len(model.languages)), np.float32)
     slots, ends = words.slot[words.inside], np.cumsum(lengths)
@@ -171,15 +184,18 @@ def label_words(words: Words, n_texts: int, model: LanguageModel, penalty: float
     for step in range(len(running) - 1, 0, -1):
         at = first[: running[step]] + step
         label[at - 1] = came[at, label[at]]
-    return label
+    found = score[np.arange(len(score)), label]
+    never = model.log_probability.min(0)[label] * lengths  # letters of an unseen script count as never seen
+    return label, np.where(model.seen[words.script], found, never) - model.usual[label] * lengths
 
 
 def identified(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """(doc_id, lang, score, spans) for every document of ``docs`` (doc_id, text).
+    """(doc_id, lang, score, fit, spans) for every document of ``docs`` (doc_id, text).
 
     ``spans`` are passages in one language (start and end in code points, lang).
-    ``lang`` is the language of most letters and ``score`` their share.  A null
-    text, and one without letters, is ``und`` with score 0 and no spans.
+    ``lang`` is the language of most letters and ``score`` their share.  ``fit`` is
+    near 0 for texts in known languages and under ``MIN_FIT`` for others.  A null
+    text, and one without letters, is ``und`` with score 0, no fit and no spans.
     """
     spark: SparkSession = docs.sparkSession
     known = spark.sparkContext.broadcast(model)
@@ -191,14 +207,16 @@ def identified(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PE
             for texts in _blocks(batch[1]):
                 words = Words(texts)
                 if known.value.languages:
-                    label = label_words(words, len(texts), known.value, penalty)
+                    label, match = label_words(words, len(texts), known.value, penalty)
                     letters = np.zeros((len(texts), len(names) - 1))
                     np.add.at(letters, (words.text, label), words.end - words.start)
                     total = letters.sum(1)
                     lang = np.where(total > 0, letters.argmax(1), len(names) - 1)
                     share = letters.max(1) / np.maximum(total, 1)
+                    fit = np.bincount(words.text, match, len(texts)) / np.maximum(total, 1)
                 else:
                     label, lang, share = np.zeros(len(words.text), int), np.zeros(len(texts), int), np.zeros(len(texts))
+                    fit = total = np.zeros(len(texts))
                 new = np.flatnonzero((np.diff(words.text, prepend=-1) != 0) | (np.diff(label, prepend=-1) != 0))
                 last = np.append(new[1:], len(label)) - 1 if len(new) else new
                 spans = pa.StructArray.from_arrays(
@@ -206,11 +224,11 @@ def identified(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PE
                      pa.array(names[label[new]], pa.string())], names=["start", "end", "lang"])
                 ends = np.concatenate([[0], np.cumsum(np.bincount(words.text[new], minlength=len(texts)))])
                 yield pa.record_batch(
-                    [batch[0][done : done + len(texts)], pa.array(names[lang], pa.string()), pa.array(share),
+                    [batch[0][done : done + len(texts)], pa.array(names[lang], pa.string()), pa.array(share), pa.array(fit, mask=total == 0),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)],
-                    names=["doc_id", "lang", "score", "spans"])
+                    names=["doc_id", "lang", "score", "fit", "spans"])
                 done += len(texts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        identify, f"doc_id {kind}, lang string, score double, spans array<struct<start: long, end: long, lang: string>>")
+        identify, f"doc_id {kind}, lang string, score double, fit double, spans array<struct<start: long, end: long, lang: string>>")

@@ -212,6 +212,17 @@ def test_languages_and_mixed_passages(spark):
     assert got[-1].lang in syllables
 
 
+def test_texts_in_other_languages_are_dropped(spark):
+    rng = random.Random(6)
+    syllables = {"xa": ["ka", "to", "mi", "ru"], "xb": ["sch", "ung", "ber", "ein"]}
+    say = lambda of, n: " ".join("".join(rng.choices(of, k=3)) for _ in range(n))
+    known = [(say(syllables[lang], 60), lang) for lang in syllables for _ in range(60)]
+    known += [(say(syllables["xa"], 30) + " " + say(syllables["xb"], 30), None)]
+    other = [(say(of, 60), None) for of in (["лис", "со", "ба"], ["自行", "车", "店"], ["pły", "dzo", "wej"])]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(known + other + [("12 345", None)])], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.language_id(spark, docs, "").collect()} == set(range(len(known)))
+
+
 def test_shards_are_even_whole_and_gapless(spark):
     rng = random.Random(6)
     texts = [*ODD, *["x" * rng.randrange(300) for _ in range(900)]]
