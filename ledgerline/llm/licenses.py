@@ -7,15 +7,21 @@ find a partner is its coverage.
 
 Only promising passages are aligned.  A notice with enough coverage misses so few
 words of the wording that it must hold one of its few longest words; each
-occurrence of such a word fixes where the notice would have to lie.
+occurrence of such a word fixes where the notice would have to lie.  Whole license
+texts are looked for only where enough of their words occur at all.
+
+Licenses differ in a single word, such as Lesser or NC.  So the names in the wording
+and in the passage must match too, and a short notice's version numbers.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from statistics import median_low
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,9 +44,41 @@ NOTICES = {
     ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+NOTICES["BSD"].append("Released under the BSD License.")
+for _name, _title, _version in [
+    ("GPL-2.0", "General", "2"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    NOTICES[_name] = [n.replace("General", _title).replace("version 3", f"version {_version}") for n in NOTICES["GPL-3.0"]]
+for _terms, _title in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _area in ("4.0", "International"), ("3.0", "Unported"):
+        NOTICES[f"CC-{_terms}-{_version}"] = [
+            f"Licensed under CC {_terms} {_version}.",
+            f"This work is licensed under a Creative Commons {_title} {_version} {_area} License.",
+        ]
+
+#: Licenses whose whole text is known, in the folder license_texts.
+WHOLE_TEXTS = [
+    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1",
+    "LGPL-3.0", "MIT", "MPL-2.0",
+]
+#: Words that tell licenses with like wordings apart.
+NAMES = frozenset(
+    "apache mit isc bsd mozilla eclipse affero lesser library cc cc0 nc sa nd noncommercial sharealike noderivatives endorse".split())
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -82,7 +120,7 @@ def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class Scanner:
     """Known wordings with the words that give them away."""
 
-    def __init__(self, notices: dict[str, list[str]], min_coverage: float):
+    def __init__(self, notices: dict[str, list[str]], min_coverage: float, whole: dict[str, str] | None = None):
         self.min_coverage = min_coverage
         self.wordings = [(name, _WORD.findall(text.lower())) for name, texts in notices.items() for text in texts]
         self.signs: dict[str, list[tuple[int, int]]] = {}
@@ -90,23 +128,54 @@ class Scanner:
             may_miss = int(len(words) * (1 - min_coverage) + 1e-9)
             for at in sorted(range(len(words)), key=lambda k: -len(words[k]))[: may_miss + 1]:
                 self.signs.setdefault(words[at], []).append((number, at))
+        self.whole = [(name, words, Counter(words)) for name, text in (whole or {}).items() for words in [_WORD.findall(text.lower())]]
+        self.fewest = min((len(words) * min_coverage for _, words, _ in self.whole), default=float("inf"))
+
+    def match(self, name: str, wording: list[str], words: list[str], first: int, end: int) -> tuple | None:
+        """The notice in a part of the words, if it covers enough of the wording and is no other license's."""
+        pairs = aligned(wording, words[first:end])
+        if len(pairs) < self.min_coverage * len(wording):
+            return None
+        start, last = first + pairs[0][1], first + pairs[-1][1]
+        both = Counter(wording[i] for i, _ in pairs)
+        known, found = Counter(wording), Counter(words[start : last + 1])
+        if any(2 * both[w] < max(known[w], found[w]) for w in NAMES if w in known or w in found):
+            return None
+        if len(wording) < 50 and any(both[w] < known[w] for w in known if w.isdigit() and w != "0"):
+            return None
+        return -len(pairs), start, last, name, len(pairs) / len(wording)
+
+    def whole_texts(self, words: list[str]) -> Iterator[tuple | None]:
+        """Whole license texts among the words, each sought in overlapping parts of one and a half times its length."""
+        if len(words) < self.fewest:
+            return
+        bag = Counter(words)
+        for name, wording, known in self.whole:
+            size, least = len(wording), self.min_coverage * len(wording)
+            if len(words) < least or sum(min(n, bag[w]) for w, n in known.items()) < least:
+                continue
+            for first in range(0, len(words), size // 2):
+                part = words[first : first + size + size // 2]
+                if len(part) >= least and (known & Counter(part)).total() >= least and (pairs := aligned(wording, part)):
+                    start = max(0, first + median_low(j - i for i, j in pairs))  # most words lie so far from the text's start
+                    yield self.match(name, wording, words, first, first + len(part))
+                    yield self.match(name, wording, words, start, start + size + size // 4)
 
     def scan(self, text: str) -> list[dict]:
         """The notices in a text, in order and without overlaps; of several, the one with most words stays."""
         lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower()[0] for c in text)
-        if not any(sign in lowered for sign in self.signs):
+        signs = any(sign in lowered for sign in self.signs)
+        if not signs and len(lowered) < 2 * self.fewest:
             return []
         found = list(_WORD.finditer(lowered))
         words = [m[0] for m in found]
-        matches = set()
-        for place, word in enumerate(words):
+        matches = set(self.whole_texts(words))
+        for place, word in enumerate(words if signs else ()):
             for number, at in self.signs.get(word, ()):
                 name, wording = self.wordings[number]
                 slack = len(wording) // 4 + 1
-                first = max(0, place - at - slack)
-                pairs = aligned(wording, words[first : place - at + len(wording) + slack])
-                if len(pairs) >= self.min_coverage * len(wording):
-                    matches.add((-len(pairs), first + pairs[0][1], first + pairs[-1][1], name, len(pairs) / len(wording)))
+                matches.add(self.match(name, wording, words, max(0, place - at - slack), place - at + len(wording) + slack))
+        matches.discard(None)
         kept: list[tuple] = []
         taken: set[int] = set()
         for match in sorted(matches):
@@ -124,9 +193,10 @@ def scanned(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, min_covera
     ``notices`` lists license, start and end (code points) and coverage of each
     notice found; a null or empty text has none.
     """
+    whole = {name: pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode() for name in WHOLE_TEXTS}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(notices, min_coverage)
+        scanner = Scanner(notices, min_coverage, whole)
         kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())]))
         for batch in batches:
             yield pa.record_batch(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import math
+import pathlib
 import random
 import re
 
@@ -66,6 +67,26 @@ def test_notices_are_found_whole_altered_and_repeated(spark):
     assert 0.8 < got[2].notices[0].coverage < 1
 
 
+def test_like_licenses_are_told_apart(spark):
+    gpl = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Released under the BSD License.": "BSD", "Released under the ISC License.": "ISC", gpl.format("", 2): "GPL-2.0",
+        gpl.format("", 3): "GPL-3.0", gpl.format("Affero ", 3): "AGPL-3.0", gpl.format("Lesser ", "2.1"): "LGPL-2.1"}
+    got = licenses.scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[n.license for n in r.notices] for r in got] == [[name] for name in texts.values()]
+
+
+def test_whole_license_texts_are_found(spark):
+    folder = pathlib.Path(licenses.__file__).parent / "license_texts"
+    whole = {name: (folder / f"{name}.txt").read_text() for name in licenses.WHOLE_TEXTS}
+    texts = [*("some words before " * 50 + t + " and some after" * 50 for t in whole.values()), whole["MIT"] + "\n" + whole["MIT"]]
+    got = licenses.scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [max(r.notices, key=lambda n: n.end - n.start).license for r in got] == [*whole, "MIT"]
+    assert all(max(n.end - n.start for n in r.notices) > 0.9 * len(t) for r, t in zip(got, whole.values()))
+    assert [n.license for n in got[-1].notices] == ["MIT", "MIT"]
+
+
 def test_alignment_keeps_the_longest_rising_anchors():
     assert licenses.rising([(0, 3), (1, 1), (2, 2), (3, 0), (4, 5)]) == [(1, 1), (2, 2), (4, 5)]
     a, b = "a the b the c".split(), "x a the y the b the c".split()
