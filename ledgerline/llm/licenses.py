@@ -145,6 +145,18 @@ class Scanner:
             return None
         return -len(pairs), start, last, name, len(pairs) / len(wording)
 
+    def widened(self, wording: list[str], words: list[str], first: int, end: int) -> tuple[int, int]:
+        """A part of the words, moved out where the wording goes on as long as that finds more of it."""
+        pairs = aligned(wording, words[first:end])
+        while pairs and len(pairs) < self.min_coverage * len(wording):
+            start = max(0, first - len(wording)) if pairs[0][0] > 0 else first
+            stop = end + len(wording) if pairs[-1][0] < len(wording) - 1 else end
+            more = aligned(wording, words[start:stop])
+            if len(more) <= len(pairs):
+                break
+            first, end, pairs = start, stop, more
+        return first, end
+
     def whole_texts(self, words: list[str]) -> Iterator[tuple | None]:
         """Whole license texts among the words, each sought in overlapping parts of one and a half times its length."""
         if len(words) < self.fewest:
@@ -174,7 +186,8 @@ class Scanner:
             for number, at in self.signs.get(word, ()):
                 name, wording = self.wordings[number]
                 slack = len(wording) // 4 + 1
-                matches.add(self.match(name, wording, words, max(0, place - at - slack), place - at + len(wording) + slack))
+                part = self.widened(wording, words, max(0, place - at - slack), place - at + len(wording) + slack)
+                matches.add(self.match(name, wording, words, *part))
         matches.discard(None)
         kept: list[tuple] = []
         taken: set[int] = set()

@@ -77,6 +77,13 @@ def test_like_licenses_are_told_apart(spark):
     assert [[n.license for n in r.notices] for r in got] == [[name] for name in texts.values()]
 
 
+def test_notices_with_long_insertions_are_found():
+    words = licenses.NOTICES["MIT"][1].split()
+    between = " (a remark by the editors of this page on how it was printed in the book) "
+    text = between.join(" ".join(words[i : i + 7]) for i in range(0, len(words), 7))
+    assert [n["license"] for n in licenses.Scanner(licenses.NOTICES, 0.8).scan(text)] == ["MIT"]
+
+
 def test_whole_license_texts_are_found(spark):
     folder = pathlib.Path(licenses.__file__).parent / "license_texts"
     whole = {name: (folder / f"{name}.txt").read_text() for name in licenses.WHOLE_TEXTS}
