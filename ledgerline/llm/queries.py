@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, chat, language, licenses, line_quality, near_copies, ngrams, packing, sharding
+from ledgerline.llm import (
+    bpe,
+    chat,
+    exact_copies,
+    language,
+    licenses,
+    line_quality,
+    near_copies,
+    ngrams,
+    packing,
+    sharding,
+    tokenizer_alignment,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +108,17 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """One row per license notice found in a document."""
     found = licenses.scanned(documents(spark, folder))
     return found.select("doc_id", F.explode("notices").alias("notice")).select("doc_id", "notice.*")
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the first one with the same text, and whether it is kept."""
+    found = exact_copies.exact_copies(documents(spark, folder))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how the tokens of two vocabularies overlap, and how common its links are."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    found = tokenizer_alignment.aligned(documents(spark, folder), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return tokenizer_alignment.linked(found.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
