@@ -1,20 +1,11 @@
 """The indicator row: best-selling product, top customer and strongest month.
 
-``sales_indicators`` computes all three in one pass.  The three sums are
-one ``GROUPING SETS`` aggregate (product name, customer name, month), so the
-joins run once instead of once per winner; winners are then picked by a
-global ``min(struct(-value, key))``, which breaks ties towards the smallest
-key.  The joins are arranged so the item table, the largest input, is
-shuffled exactly once (by sale id):
-
-* sales are joined to customers first (sales-sized shuffle),
-* items are joined to that on sale id (the one item-sized shuffle),
-* products, a small table, are joined last, after the shuffle, so product
-  names never travel through it.
-
-Left joins whose conditions only read the item columns commute, and sales
-joined to customers before items equals the wide table because cleaned
-customers never have a null id; so the rows are exactly the wide table's.
+The three sums equal those over the wide sales table, but items are summed up before
+they meet the sales: revenue per sale id, and units per product times the number of
+sales rows that an item would pair with.  An id that many items and many sales share,
+or lack, therefore costs one row per item and one per sale, never one per pair.
+Winners are then picked by a global ``min(struct(-value, key))``, which breaks ties
+towards the smallest key.
 """
 
 from __future__ import annotations
@@ -24,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label
 from ledgerline.functions.numeric import AMOUNT_TYPE, rounded_amount
-from ledgerline.operators.joins import report_lines
+from ledgerline.operators.joins import sums_per_product, sums_per_sale
 
 INDICATOR_COLUMNS = (
     "produto_mais_vendido",
@@ -56,10 +47,10 @@ def assemble_indicator_row(product: DataFrame, customer: DataFrame, month: DataF
         .unionByName(month.select(F.lit("periodo").alias("kind"), F.col("periodo_maior_venda").alias("key"),
                                   F.col("valor_periodo").cast("double").alias("value")))
     )
-    return _fold_winners(stacked, [])
+    return fold_winners(stacked)
 
 
-def _fold_winners(candidates: DataFrame, by: list[str]) -> DataFrame:
+def fold_winners(candidates: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """(kind, key, value) candidates -> one row per ``by`` group with the best of each kind.
 
     Best is the largest value, smallest key on ties.  Without ``by``, a kind
@@ -84,64 +75,45 @@ def _fold_winners(candidates: DataFrame, by: list[str]) -> DataFrame:
     return result
 
 
-def indicator_lines(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The wide table's rows, reduced to the five columns the indicators read."""
-    lines = report_lines(
-        items,
-        products,
-        sales.withColumn("periodo", month_label("data")),
-        customers,
-        item_columns=("quantidade", "valortotal"),
-        product_columns=("produto",),
-        sale_columns=("periodo",),
-        customer_columns=("cliente",),
-    )
-    return lines.select("produto", "cliente", "periodo", "quantidade", "valortotal")
-
-
-def indicator_candidates(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Units per product name, revenue per customer name and per month, in one grouping-sets pass.
+def indicator_sums(
+    items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Units per product name, revenue per customer name and per month: (``by``..., kind, key, value).
 
-    Returns (``by``..., kind, key, value) with null keys left out; values are
-    exact decimal sums of amounts rounded to four places.
+    ``by`` names columns of the sales.  Null keys are left out; values are exact
+    decimal sums of amounts rounded to four places.
     """
-    by = list(by or [])
-    sets = [by + ["produto"], by + ["cliente"], by + ["periodo"]]
-    zero = F.lit(0).cast(AMOUNT_TYPE)
-    sums = lines.groupingSets(sets, *by, "produto", "cliente", "periodo").agg(
-        F.coalesce(F.sum(rounded_amount("quantidade")), zero).alias("units"),
-        F.coalesce(F.sum(rounded_amount("valortotal")), zero).alias("revenue"),
-        F.grouping("produto").alias("g_produto"),
-        F.grouping("cliente").alias("g_cliente"),
-    )
-    kind = F.when(F.col("g_produto") == 0, "produto").when(F.col("g_cliente") == 0, "cliente").otherwise("periodo")
-    key = F.coalesce("produto", "cliente", "periodo")
-    value = F.when(F.col("g_produto") == 0, F.col("units")).otherwise(F.col("revenue"))
-    return sums.select(*by, kind.alias("kind"), key.alias("key"), value.alias("value")).where(
-        F.col("key").isNotNull()
+    sales = sales.withColumn("periodo", month_label("data"))
+    revenue = sums_per_sale(items, products, sales, customers, ("valortotal",), ("periodo", *by), ("cliente",))
+    revenue = revenue.groupingSets([[*by, "cliente"], [*by, "periodo"]], *by, "cliente", "periodo").agg(
+        _total("valortotal"), F.grouping("periodo").alias("no_month"))
+    units = sums_per_product(items, products, sales, customers, ("quantidade",), by).groupBy(*by, "produto").agg(_total("quantidade"))
+    kind = F.when(F.col("no_month") == 1, "cliente").otherwise("periodo").alias("kind")
+    return (
+        revenue.select(*by, kind, F.coalesce("cliente", "periodo").alias("key"), "value")
+        .unionByName(units.select(*by, F.lit("produto").alias("kind"), F.col("produto").alias("key"), "value"))
+        .where(F.col("key").isNotNull())
     )
 
 
+def _total(amount: str) -> Column:
+    return F.coalesce(F.sum(rounded_amount(amount)), F.lit(0).cast(AMOUNT_TYPE)).alias("value")
+
+
 def sales_indicators(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: best-selling product name, top customer name and best month, with their amounts.
 
     Inputs are the four cleaned tabs.  No row when any of the three has no candidate.
     """
-    lines = indicator_lines(items, products, sales, customers)
-    return _fold_winners(indicator_candidates(lines), [])
+    return fold_winners(indicator_sums(items, products, sales, customers))
 
 
 def yearly_indicators(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The indicator row for each calendar year of the sale date (rows without a date count nowhere).
 
-    A year whose rows carry no product or customer name keeps its row with
-    nulls for that part.  Rows without a year are dropped after the grouped
-    sums rather than before the joins: a filter on a joined column would turn
-    the item join into an inner join and let the planner pick the item table
-    as a build side.
+    A year whose rows carry no product or customer name keeps its row with nulls for
+    that part.
     """
-    dated_sales = sales.where(F.col("data").isNotNull())
-    lines = indicator_lines(items, products, dated_sales, customers)
-    lines = lines.withColumn("ano", F.substring("periodo", 1, 4).cast("int"))
-    candidates = indicator_candidates(lines, ["ano"]).where(F.col("ano").isNotNull())
-    return _fold_winners(candidates, ["ano"])
+    dated = sales.where(F.col("data").isNotNull()).withColumn("ano", F.year("data"))
+    sums = indicator_sums(items, products, dated, customers, ("ano",)).where(F.col("ano").isNotNull())
+    return fold_winners(sums, ["ano"])

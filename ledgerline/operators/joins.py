@@ -154,16 +154,23 @@ def sums_per_sale(
 
 
 def sums_per_product(
-    items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame, measures: tuple[str, ...]
+    items: DataFrame,
+    products: DataFrame,
+    sales: DataFrame,
+    customers: DataFrame,
+    measures: tuple[str, ...],
+    sale_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """The wide table's measures with product names, for reports grouped by product.
 
     Sales are counted per id before the join, so every item stays one row and its
-    measures are multiplied by the number of sales it would pair with.
+    measures are multiplied by the number of sales it would pair with.  With
+    ``sale_columns`` (such as the year) it is one row for each of their values.
     """
-    headers = sale_lines_with_customer(sales.select("vendasid", "clienteid"), customers.select("clienteid"), ["vendasid"])
-    pairs = _with_sale_key(headers).groupBy(*_SALE_KEY).agg(F.count(F.lit(1)).alias("__pairs"))
+    headers = sale_lines_with_customer(
+        sales.select("vendasid", "clienteid", *sale_columns), customers.select("clienteid"), ["vendasid", *sale_columns])
+    pairs = _with_sale_key(headers).groupBy(*_SALE_KEY, *sale_columns).agg(F.count(F.lit(1)).alias("__pairs"))
     lines = _with_sale_key(items.select("produtoid", "vendasid", *measures)).join(pairs, _SALE_KEY, "left")
     times = F.coalesce("__pairs", F.lit(1))
-    sums = lines.groupBy("produtoid").agg(*[F.sum(rounded_amount(m) * times).alias(m) for m in measures])
+    sums = lines.groupBy("produtoid", *sale_columns).agg(*[F.sum(rounded_amount(m) * times).alias(m) for m in measures])
     return left_join_null_safe(sums, products.select("produtoid", "produto"), "produtoid")

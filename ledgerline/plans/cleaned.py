@@ -94,11 +94,11 @@ UPPER_CASE_SQL = "SELECT ClienteID, Sexo, upper(Sexo) AS sexo_upper FROM shop_cu
 
 CAPITALIZE_SQL = f"SELECT ClienteID, Status, {_cap('Status')} AS status_cap FROM shop_customers"
 
-TO_DOUBLE_STRICT_SQL = "SELECT ProdutoID, Preco, " + _num("nullif(Preco, '')") + " AS preco FROM shop_products"
+TO_DOUBLE_STRICT_SQL = "SELECT ProdutoID, Preco, " + _num("nullif(Preco, '')") + " AS preco_parsed FROM shop_products"
 
-TO_NUMERIC_OR_NULL_SQL = f"SELECT VendasID, ProdutoID, ValorTotal, {_num('ValorTotal')} AS valortotal FROM shop_sale_items"
+TO_NUMERIC_OR_NULL_SQL = f"SELECT VendasID, ProdutoID, ValorTotal, {_num('ValorTotal')} AS valortotal_parsed FROM shop_sale_items"
 
-TO_TIMESTAMP_OR_NULL_SQL = f"SELECT VendasID, Data, {_ts('Data')} AS data FROM shop_sales"
+TO_TIMESTAMP_OR_NULL_SQL = f"SELECT VendasID, Data, {_ts('Data')} AS data_parsed FROM shop_sales"
 
 MONTH_BUCKET_SQL = f"""
 SELECT VendasID, data, CAST(date_trunc('month', data) AS DATE) AS month_start
@@ -177,17 +177,17 @@ def capitalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_double_strict(spark: SparkSession, folder: str) -> DataFrame:
     df = read_tab(spark, folder, "Produtos")
-    return df.select("ProdutoID", "Preco", to_double_strict_fn("Preco", "Preco").alias("preco"))
+    return df.select("ProdutoID", "Preco", to_double_strict_fn("Preco", "Preco").alias("preco_parsed"))
 
 
 def to_numeric_or_null(spark: SparkSession, folder: str) -> DataFrame:
     df = read_tab(spark, folder, "ItensVendas")
-    return df.select("VendasID", "ProdutoID", "ValorTotal", to_numeric_fn("ValorTotal").alias("valortotal"))
+    return df.select("VendasID", "ProdutoID", "ValorTotal", to_numeric_fn("ValorTotal").alias("valortotal_parsed"))
 
 
 def to_timestamp_or_null(spark: SparkSession, folder: str) -> DataFrame:
     df = read_tab(spark, folder, "Vendas")
-    return df.select("VendasID", "Data", to_timestamp_fn("Data").alias("data"))
+    return df.select("VendasID", "Data", to_timestamp_fn("Data").alias("data_parsed"))
 
 
 def month_bucket(spark: SparkSession, folder: str) -> DataFrame:

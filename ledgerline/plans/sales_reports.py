@@ -17,6 +17,7 @@ from ledgerline.plans.cleaned import (
     CLEAN_SALES_SQL,
     clean_tab,
 )
+from ledgerline.staging import Stage
 from ledgerline.tabs import read_table
 
 # DuckDB: the four cleaned tabs and the wide table built from them.
@@ -251,14 +252,16 @@ def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_indicator_row(spark: SparkSession, folder: str) -> DataFrame:
-    """The three winners computed separately, then put side by side."""
+    """The three winners picked separately, then put side by side; customer and month share one table of sums."""
+    sums = sale_sums_of(spark, folder, "valortotal", sale_columns=("data",), customer_columns=("cliente",))
+    sums = Stage(spark, "sale-sums").keep(sums)
     return indicators.assemble_indicator_row(
-        top_product(spark, folder), top_customer(spark, folder), top_month(spark, folder)
-    )
+        top_product(spark, folder), ranking.top_customer(aggregates.revenue_by_customer(sums)),
+        ranking.top_month(aggregates.revenue_by_month(sums)))
 
 
 def sales_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: the indicator row over the four cleaned tabs, in one pass over the joins."""
+    """Flagship: the indicator row over the four cleaned tabs, with items summed up before they meet the sales."""
     return indicators.sales_indicators(*cleaned_sales_tabs(spark, folder))
 
 

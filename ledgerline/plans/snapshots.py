@@ -33,7 +33,7 @@ def snapshot_table(table_rows: DataFrame, location: str) -> int:
     return rows
 
 
-def _dataset_exists(spark: SparkSession, location: str, reader=None) -> bool:
+def dataset_exists(spark: SparkSession, location: str, reader=None) -> bool:
     try:
         (reader or read_dataset)(spark, location).schema
     except Exception as exc:  # Spark raises AnalysisException [PATH_NOT_FOUND]
@@ -71,7 +71,7 @@ def merge_into_snapshot(spark: SparkSession, incoming: DataFrame, snapshot_locat
     folder, then swapped in with dynamic partition overwrite, one file per range.
     """
     rows = incoming.withColumns({RANGE_COLUMN: key_range(key, range_width), "__incoming": F.lit(True)})
-    if _dataset_exists(spark, snapshot_location, read_keyed_snapshot):
+    if dataset_exists(spark, snapshot_location, read_keyed_snapshot):
         touched = rows.select(RANGE_COLUMN).distinct()
         stored = spark.read.parquet(snapshot_location).join(touched, RANGE_COLUMN, "left_semi")
         rows = stored.withColumn("__incoming", F.lit(False)).unionByName(rows)
@@ -100,7 +100,7 @@ def merge_increment(spark: SparkSession, source: DataFrame, snapshot_location: s
     # zone-free timestamp never passes through a time-zone conversion.
     mark_type = source.schema[watermark_column].dataType
     mark = None
-    if _dataset_exists(spark, mark_location):
+    if dataset_exists(spark, mark_location):
         mark = read_dataset(spark, mark_location).select(F.col("mark").cast("string")).first()[0]
     fresh = source if mark is None else source.where(
         (F.col(watermark_column) > F.lit(mark).cast(mark_type)) | F.col(watermark_column).isNull()

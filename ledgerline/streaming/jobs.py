@@ -4,21 +4,23 @@ runs until the available input is consumed, and returns the job's output as a ba
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerline.functions.numeric import AMOUNT_TYPE, rounded_amount
+from ledgerline.functions.numeric import AMOUNT_TYPE
 from ledgerline.functions.text import blank_to_null
 from ledgerline.operators.cleaning import clean_sale_items
 from ledgerline.operators.columns import blanks_to_nulls
-from ledgerline.operators.indicators import _fold_winners, indicator_lines
+from ledgerline.operators.indicators import fold_winners, indicator_sums
 from ledgerline.operators.quality import unreadable_numbers
-from ledgerline.plans.snapshots import merge_into_snapshot
+from ledgerline.plans.snapshots import dataset_exists, merge_into_snapshot
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sinks.parquet import replace_dataset
+from ledgerline.sources.parquet import read_dataset
 from ledgerline.tabs import KNOWN_HEADERS
 
 
@@ -56,59 +58,46 @@ def _static(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def revenue_by_month(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame,
-                     output_location: str, checkpoint: str) -> None:
-    """Running revenue per sale month while items stream in; late items update their month.
+def _keep_totals(items: DataFrame, static: tuple[DataFrame, ...], kinds: tuple[str, ...], totals_location: str,
+                 checkpoint: str, publish: Callable[[DataFrame], None]) -> None:
+    """Add each micro-batch of items to running totals (kind, key, value), then publish them.
 
-    Items are joined to the static cleaned tables as they arrive, and the
-    monthly decimal sums live in the state store; every micro-batch replaces
-    the output dataset with the full table of months (complete mode), so a
-    replayed batch writes the same result again.
+    A batch is summed up by itself, against the static cleaned tabs, so a batch with
+    many items without a sale id stays cheap.  The totals are a dataset that names the
+    last batch in it; a batch that runs again after a restart is not added twice.
     """
-    lines = indicator_lines(clean_sale_items(blanks_to_nulls(items)), _static(products), _static(sales),
-                            _static(customers))
-    monthly = (
-        lines.where(F.col("periodo").isNotNull())
-        .groupBy("periodo")
-        .agg(F.coalesce(F.sum(rounded_amount("valortotal")), F.lit(0).cast(AMOUNT_TYPE)).alias("valor_periodo"))
-    )
+    static = tuple(_static(tab) for tab in static)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_dataset(batch.select("periodo", F.col("valor_periodo").cast("double")), output_location)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = indicator_sums(clean_sale_items(blanks_to_nulls(batch)), *static).where(F.col("kind").isin(*kinds))
+        if dataset_exists(spark, totals_location):
+            before = read_dataset(spark, totals_location)
+            last = before.agg(F.max("batch_id")).first()[0]
+            fresh = before.drop("batch_id").unionByName(fresh) if last is None or last < batch_id else None
+        if fresh is not None:
+            totals = fresh.groupBy("kind", "key").agg(F.sum("value").cast(AMOUNT_TYPE).alias("value"))
+            replace_dataset(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), totals_location)
+        publish(read_dataset(spark, totals_location).drop("batch_id"))
 
-    _run(_available_now(monthly, checkpoint).outputMode("complete").foreachBatch(publish).start())
+    _run(_available_now(items, checkpoint).foreachBatch(add).start())
 
 
-def sales_indicators(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame,
+def revenue_by_month(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame,
                      output_location: str, checkpoint: str) -> None:
-    """Keep the indicator row current while items stream in.
+    """Running revenue per sale month while items stream in; late items update their month."""
 
-    The three grouped sums (product name, customer name, month) are one
-    streaming grouping-sets aggregate held in the state store; after every
-    micro-batch the winners are picked from the complete sums and the
-    indicator dataset is replaced, so it always reflects the items seen so far.
-    """
-    lines = indicator_lines(clean_sale_items(blanks_to_nulls(items)), _static(products), _static(sales),
-                            _static(customers))
-    zero = F.lit(0).cast(AMOUNT_TYPE)
-    sums = lines.groupingSets(
-        [["produto"], ["cliente"], ["periodo"]], "produto", "cliente", "periodo"
-    ).agg(
-        F.coalesce(F.sum(rounded_amount("quantidade")), zero).alias("units"),
-        F.coalesce(F.sum(rounded_amount("valortotal")), zero).alias("revenue"),
-        F.grouping("produto").alias("g_produto"),
-        F.grouping("cliente").alias("g_cliente"),
-    )
+    def publish(totals: DataFrame) -> None:
+        replace_dataset(totals.select(F.col("key").alias("periodo"), F.col("value").cast("double").alias("valor_periodo")), output_location)
+
+    _keep_totals(items, (products, sales, customers), ("periodo",), f"{output_location.rstrip('/')}_totals", checkpoint, publish)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        kind = F.when(F.col("g_produto") == 0, "produto").when(F.col("g_cliente") == 0, "cliente").otherwise("periodo")
-        value = F.when(F.col("g_produto") == 0, F.col("units")).otherwise(F.col("revenue"))
-        candidates = batch.select(
-            kind.alias("kind"), F.coalesce("produto", "cliente", "periodo").alias("key"), value.alias("value")
-        ).where(F.col("key").isNotNull())
-        replace_dataset(_fold_winners(candidates, []), output_location)
 
-    _run(_available_now(sums, checkpoint).outputMode("complete").foreachBatch(publish).start())
+def sales_indicators(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame,
+                     output_location: str, checkpoint: str) -> None:
+    """Keep the indicator row current while items stream in: after each micro-batch it reflects all items so far."""
+    _keep_totals(items, (products, sales, customers), ("produto", "cliente", "periodo"), f"{output_location.rstrip('/')}_totals",
+                 checkpoint, lambda totals: replace_dataset(fold_winners(totals), output_location))
 
 
 def vehicle_sales_snapshot(rows: DataFrame, snapshot_location: str, checkpoint: str,

@@ -67,11 +67,9 @@ def test_indicator_row_empty_without_items(worked):
 
 
 def test_ties_go_to_smallest_name(spark):
-    lines = spark.createDataFrame(
-        [("b", "y", "2024-01", 5.0, 1.0), ("a", "x", "2024-02", 5.0, 1.0)],
-        "produto string, cliente string, periodo string, quantidade double, valortotal double")
-    row = indicators._fold_winners(indicators.indicator_candidates(lines), []).first()
-    assert (row.produto_mais_vendido, row.cliente_mais_comprou, row.periodo_maior_venda) == ("a", "x", "2024-01")
+    sums = [(kind, key, 5.0) for kind, keys in (("produto", "ba"), ("cliente", "yx"), ("periodo", "21")) for key in keys]
+    row = indicators.fold_winners(spark.createDataFrame(sums, "kind string, key string, value double")).first()
+    assert (row.produto_mais_vendido, row.cliente_mais_comprou, row.periodo_maior_venda) == ("a", "x", "1")
 
 
 def test_normalize_names_and_collisions(spark):
@@ -124,11 +122,14 @@ def test_join_duplicates_suffixes_and_key_types(spark):
 
 
 def test_sums_do_not_depend_on_partitioning(spark):
-    rows = [(f"p{i % 7}", "c", "2024-01", 0.1 * i, 0.01 * i) for i in range(2000)]
-    schema = "produto string, cliente string, periodo string, quantidade double, valortotal double"
-    one = indicators.indicator_candidates(spark.createDataFrame(rows, schema).coalesce(1)).collect()
-    many = indicators.indicator_candidates(spark.createDataFrame(rows, schema).repartition(16)).collect()
-    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+    items = spark.createDataFrame([(i % 7, i % 50, 0.1 * i, 0.01 * i) for i in range(2000)],
+                                  "produtoid bigint, vendasid bigint, quantidade double, valortotal double")
+    products = spark.range(7).select(F.col("id").alias("produtoid"), F.format_string("p%d", "id").alias("produto"))
+    sales = spark.range(50).select(F.col("id").alias("vendasid"), (F.col("id") % 3).alias("clienteid"),
+                                   F.lit("2024-01-01").cast("timestamp_ntz").alias("data"))
+    customers = spark.range(3).select(F.col("id").alias("clienteid"), F.format_string("c%d", "id").alias("cliente"))
+    one, many = (indicators.indicator_sums(i, products, sales, customers).collect() for i in (items.coalesce(1), items.repartition(16)))
+    assert len(one) == 11 and sorted(map(tuple, one)) == sorted(map(tuple, many))
 
 
 def test_expected_headers(spark):
@@ -168,15 +169,32 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     assert results["UTC"] == results["America/Sao_Paulo"]
 
 
-def test_flagship_plan_shuffles_items_once(spark, sf001):
+def test_flagship_plan_never_pairs_items_and_sales(spark, sf001):
     from ledgerline.plans import sales_reports
     plan = sales_reports.sales_indicators(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan
-    # Shuffles: item rows by sale id, sale rows by sale id, grouped sums by key, the final single-row fold.
-    shuffles = plan.count("Exchange ") - plan.count("BroadcastExchange ")
-    assert shuffles <= 4
-    assert plan.count("Exchange hashpartitioning(coalesce(vendasid") == 1
+    # Item rows are summed up per sale id before that exchange, and carry the number of their sales in the other one.
+    assert plan.count("Exchange hashpartitioning(__sale") <= 4
+
+
+def test_indicators_with_many_items_and_sales_without_an_id(spark):
+    # Made-up tabs: 100,000 items and as many sales lack a sale id, which makes ten billion pairs.
+    n = 100_000
+    items = spark.range(n).select(
+        F.lit(None).cast("bigint").alias("vendasid"), (F.col("id") % 4).alias("produtoid"),
+        F.lit(1.0).alias("quantidade"), F.lit(0.5).alias("valortotal"))
+    sales = spark.range(n).select(
+        F.lit(None).cast("bigint").alias("vendasid"), (F.col("id") % 5).alias("clienteid"),
+        F.when(F.col("id") < n // 4, F.lit("2023-05-01")).otherwise(F.lit("2024-01-01")).cast("timestamp_ntz").alias("data"))
+    customers = spark.createDataFrame([(0, "a"), (1, "b"), (2, "b"), (3, "c"), (4, "d")], "clienteid bigint, cliente string")
+    products = spark.createDataFrame([(0, "p"), (1, "q"), (2, "q"), (3, "r")], "produtoid bigint, produto string")
+    tabs = items, products, sales, customers
+    assert [tuple(r) for r in indicators.sales_indicators(*tabs).collect()] == [
+        ("q", n * n / 2, "b", n * n / 5, "2024-01", 0.375 * n * n)]
+    assert sorted(tuple(r) for r in indicators.yearly_indicators(*tabs).collect()) == [
+        (2023, "q", n * n / 8, "b", n * n / 20, "2023-05", 0.125 * n * n),
+        (2024, "q", 3 * n * n / 8, "b", 3 * n * n / 20, "2024-01", 0.375 * n * n)]
 
 
 def test_empty_tab_fails_ingest_and_writes_nothing(spark):
