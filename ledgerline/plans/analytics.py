@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import baskets, dealership, estimates, identity
-from ledgerline.plans.cleaned import CLEAN_SALE_ITEMS_SQL, clean_tab, ingested_tab
+from ledgerline.operators import baskets, dealership, estimates, identity, purchases
+from ledgerline.operators.events import with_previous_step
+from ledgerline.plans.cleaned import CLEAN_SALE_ITEMS_SQL, CLEAN_SALES_SQL, clean_tab, ingested_tab
 from ledgerline.sources.sheets import infer_column_types as infer_types_of
 from ledgerline.tabs import TAB_TABLES, DEALER_TABLES, KNOWN_HEADERS, read_tab, read_table
 
@@ -57,6 +58,28 @@ SELECT s.id_concessionarias, d.concessionaria, CAST(date_trunc('month', s.data_v
 FROM vehicle_sales s LEFT JOIN dealerships d ON s.id_concessionarias = d.id_concessionarias
 GROUP BY 1, 2, 3"""
 
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH cs AS ({CLEAN_SALES_SQL}),
+sales AS (SELECT clienteid, CAST(min(data) AS DATE) AS day FROM cs WHERE clienteid IS NOT NULL AND vendasid IS NOT NULL
+          GROUP BY clienteid, vendasid
+          UNION ALL SELECT clienteid, CAST(data AS DATE) FROM cs WHERE clienteid IS NOT NULL AND vendasid IS NULL),
+firsts AS (SELECT clienteid, min(day) AS day FROM sales WHERE day IS NOT NULL GROUP BY clienteid)
+SELECT strftime(f.day, '%Y-%m') AS periodo, count(*) AS customers, count(*) FILTER (again) AS repeaters,
+       count(*) FILTER (again) / count(*) AS rate
+FROM (SELECT f.*, EXISTS (SELECT 1 FROM sales s WHERE s.clienteid = f.clienteid AND s.day > f.day AND s.day <= f.day + 90) AS again
+      FROM firsts f) f
+GROUP BY 1"""
+
+EVENT_PREVIOUS_STEP_SQL = """
+WITH known AS (SELECT DISTINCT event_id, ts, user_id, event_type FROM events
+               WHERE ts IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL),
+best AS (SELECT e.event_id, e.ts, e.user_id, e.event_type,
+                max(struct_pack(ts := p.ts, id := p.event_id, kind := p.event_type)) AS p
+         FROM known e JOIN known p ON p.user_id = e.user_id AND p.ts < e.ts AND p.event_type <> e.event_type
+         GROUP BY ALL)
+SELECT e.event_id, e.ts, e.user_id, e.event_type, b.p.id, b.p.kind, b.p.ts
+FROM events e LEFT JOIN best b USING (event_id, ts, user_id, event_type)"""
+
 
 def _infer_sql(tab: str, table: str) -> str:
     parts = []
@@ -114,3 +137,13 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(
         DataFrame.unionByName, [infer_types_of(ingested_tab(spark, folder, tab), table) for tab, table in TAB_TABLES.items()]
     )
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first purchase, the share of customers who buy again within 90 days."""
+    return purchases.repeat_purchase_rate(clean_tab(spark, folder, "Vendas"))
+
+
+def event_previous_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with the same user's latest earlier event of another type."""
+    return with_previous_step(read_table(spark, folder, "events").select("event_id", "ts", "user_id", "event_type"))

@@ -117,3 +117,13 @@ def snapshot_database(spark: SparkSession, folder: str) -> DataFrame:
         for name in DEALER_TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+LISTED_TABLES = ("dealer_vehicles", "dealerships", "vehicle_sales", "customer", "supplier", "nation", "region")
+
+
+def snapshot_listed_tables(spark: SparkSession, folder: str, tables: tuple[str, ...] = LISTED_TABLES) -> DataFrame:
+    """Every listed table of the folder copied whole, whatever its columns; returns what each snapshot holds."""
+    root = run_folder(spark, "snapshot-list")
+    snapshots.snapshot_listed_tables(lambda table: read_table(spark, folder, table), tables, root)
+    return snapshots.describe_snapshots(spark, tables, root)

@@ -19,12 +19,12 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.cleaning import clean_table
-from ledgerline.operators.columns import blanks_to_nulls
+from ledgerline.operators.columns import blanks_to_nulls, require_nonempty
 from ledgerline.operators.indicators import sales_indicators
 from ledgerline.sinks.parquet import replace_dataset, write_if_nonempty
 from ledgerline.sinks.serving import CatalogServingTable, JdbcServingTable, publish
 from ledgerline.sources.parquet import read_dataset
-from ledgerline.sources.sheets import apply_column_types, decide_column_types, keep_expected_columns
+from ledgerline.sources.sheets import apply_column_types, decide_column_types, keep_expected_columns, read_tab_exports
 from ledgerline.tabs import KNOWN_HEADERS
 
 log = logging.getLogger(__name__)
@@ -122,3 +122,15 @@ def sales_daily_run(spark: SparkSession, tabs: Mapping[str, DataFrame], layers:
     log.info("raw rows per tab: %s", raw)
     build_silver(spark, layers)
     return build_gold(spark, layers, serving)
+
+
+def sales_run_from_exports(spark: SparkSession, exports: str, layers: SalesLayers,
+                           serving: JdbcServingTable | CatalogServingTable) -> DataFrame:
+    """The whole daily job from a folder that holds one folder of export files per tab; returns the indicator row.
+
+    All headers are checked, and every tab must have a data row, before anything is
+    written; a run that fails there leaves every dataset as it was.
+    """
+    tabs = for_each_tab(lambda tab: read_tab_exports(spark, f"{exports.rstrip('/')}/{tab}", tab), SALES_TABS)
+    for_each_tab(lambda tab: require_nonempty(tabs[tab], tab), SALES_TABS)
+    return sales_daily_run(spark, tabs, layers, serving)

@@ -15,6 +15,8 @@ changes nothing.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from ledgerline.staging import Stage
 
 log = logging.getLogger(__name__)
 
+MOST_COPIES = 8  # tables copied at the same time
+
 
 def snapshot_table(table_rows: DataFrame, location: str) -> int:
     """Copy the table whole into its snapshot dataset; returns its row count (0: previous kept)."""
@@ -33,6 +37,70 @@ def snapshot_table(table_rows: DataFrame, location: str) -> int:
     return rows
 
 
+def snapshot_listed_tables(read: Callable[[str], DataFrame], tables: Iterable[str], root: str) -> None:
+    """Copy every listed table whole into its own dataset, ``root/<name>``; ``read`` gives a table's rows by its name.
+
+    Nothing is known of the tables beforehand, so a column added to one of them is in
+    its next snapshot.  The tables are copied side by side, each on its own: one that
+    is missing or unreadable fails the job only after all others are copied.
+    """
+
+    def copy(table: str) -> Exception | None:
+        try:
+            snapshot_table(read(table), f"{root.rstrip('/')}/{table}")
+        except Exception as problem:  # whatever a source raises
+            log.error("table %s could not be copied: %s", table, problem)
+            return problem
+        return None
+
+    tables = list(tables)
+    with ThreadPoolExecutor(max_workers=MOST_COPIES) as pool:
+        failed = {table: problem for table, problem in zip(tables, pool.map(copy, tables)) if problem}
+    if failed:
+        raise RuntimeError(f"tables not copied: {', '.join(failed)}") from next(iter(failed.values()))
+
+
+def describe_snapshots(spark: SparkSession, tables: Iterable[str], root: str) -> DataFrame:
+    """(table_name, position, column_name, rows, filled): the columns of each table's snapshot and their non-null values.
+
+    A table without a snapshot has no rows here.  Each snapshot is read once.
+    """
+    found = spark.createDataFrame([], "table_name string, position int, column_name string, rows bigint, filled bigint")
+    for table in tables:
+        if dataset_exists(spark, location := f"{root.rstrip('/')}/{table}"):
+            rows = read_dataset(spark, location)
+            counts = rows.agg(F.count(F.lit(1)).alias("rows"), *[
+                F.count(rows[f"`{name}`"]).alias(f"filled{i}") for i, name in enumerate(rows.columns)])
+            columns = [F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), "rows", F.col(f"filled{i}").alias("filled"))
+                       for i, name in enumerate(rows.columns)]
+            found = found.union(counts.select(F.lit(table), F.inline(F.array(*columns))))
+    return found
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """(key, change, changed_columns): the rows added, removed or changed between two snapshots of a table.
+
+    ``key`` is the table's primary key.  Null equals null.  ``changed_columns`` lists the
+    differing columns in the order of ``after``, then those that only ``before`` has;
+    a column that one snapshot lacks counts as null there.
+    """
+    columns = [c for c in dict.fromkeys([*after.columns, *before.columns]) if c != key]
+    sides = [
+        df.select(F.col(f"`{key}`").alias(key), F.struct(F.lit(True).alias("there"), *[
+            (F.col(f"`{c}`") if c in df.columns else F.lit(None)).alias(f"v{i}") for i, c in enumerate(columns)]).alias(side))
+        for side, df in (("before", before), ("after", after))
+    ]
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"before.v{i}").eqNullSafe(F.col(f"after.v{i}")), F.lit(c)) for i, c in enumerate(columns)
+    ])) if columns else F.array().cast("array<string>")
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return (
+        sides[0].join(sides[1], key, "full").select(key, change.alias("change"), differing.alias("changed_columns"))
+        .where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+        .withColumn("changed_columns", F.when(F.col("change") == "changed", F.col("changed_columns")))
+    )
+
+
 def dataset_exists(spark: SparkSession, location: str, reader=None) -> bool:
     try:
         (reader or read_dataset)(spark, location).schema

@@ -8,6 +8,9 @@ per file (a quoted line break means a file cannot be split safely).
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType
@@ -29,38 +32,56 @@ CSV_OPTIONS = {
 }
 
 
-def read_tab_exports(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of all export files under ``path``; columns named by the header line, values as text."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
-
+def export_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the export files under ``path``, repeated names kept, each with the files that have it.
 
-def read_tab_header(spark: SparkSession, path: str) -> list[str]:
-    """The raw header names of a tab's exports, repeats kept (Spark would rename them)."""
-    options = {**CSV_OPTIONS, "header": "false"}
-    first = spark.read.options(**options).csv(path).first()
-    if first is None:
+    A header is the first line of its file.  Files without a line are left out.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", "_metadata.file_path", F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header")).orderBy("file_path").collect()
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for row in first:
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        headers.setdefault(tuple(names), []).append(row["file_path"])
+    return headers
+
+
+def read_tab_exports(spark: SparkSession, path: str, tab: str | None = None) -> DataFrame:
+    """All rows of all export files under ``path``; each cell in the column that its own file's header names, as text.
+
+    Files may order their columns differently.  A column that only some files have is
+    null in the rows of the others.  With ``tab``, every file must hold each of the
+    tab's known headers once, and a file that repeats any other name keeps only the
+    known ones; without it, a repeated name is an error.
+    """
+    headers = export_headers(spark, path)
+    if not headers:
         raise ValueError(f"no export files with a header under {path!r}")
-    return [v if v is not None else "" for v in first]
+    read = []
+    for names in sorted(headers, key=lambda h: (-len(headers[h]), h)):
+        if tab is None and len(set(names)) < len(names):
+            raise ValueError(f"{headers[names][0]} repeats a header name: {', '.join(names)}")
+        positions = ", ".join(f"c{i} string" for i in range(len(names)))
+        rows = spark.read.schema(positions).options(**CSV_OPTIONS).csv(headers[names]).toDF(*names)
+        read.append(rows if tab is None else keep_expected_columns(rows, tab, always=True))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
 
 
-def read_tab_exports_raw_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_tab_exports``, but the columns carry the raw header names, repeats included."""
-    headers = read_tab_header(spark, path)
-    return read_tab_exports(spark, path).toDF(*headers)
-
-
-def keep_expected_columns(df: DataFrame, tab: str) -> DataFrame:
+def keep_expected_columns(df: DataFrame, tab: str, always: bool = False) -> DataFrame:
     """When a header name repeats, keep exactly the tab's known columns, in known order.
 
     Fails if the tab is unknown, or a known header is absent or appears more
-    than once.  Without repeated names the tab passes through unchanged.
+    than once.  Without repeated names the tab passes through unchanged; with
+    ``always`` its known headers are checked all the same.
     """
     raw = df.columns
-    if len(set(raw)) == len(raw):
+    repeats = len(set(raw)) < len(raw)
+    if not repeats and not always:
         return df
     expected = KNOWN_HEADERS.get(tab)
     if expected is None:
-        raise ValueError(f"tab {tab!r} repeats a header name and has no known header list")
+        raise ValueError(f"tab {tab!r} has no known header list")
     positions = {}
     for name in expected:
         found = [i for i, c in enumerate(raw) if c == name]
@@ -68,6 +89,8 @@ def keep_expected_columns(df: DataFrame, tab: str) -> DataFrame:
             state = "missing" if not found else f"repeated {len(found)} times"
             raise ValueError(f"tab {tab!r}: expected header {name!r} is {state}")
         positions[name] = found[0]
+    if not repeats:
+        return df
     positional = df.toDF(*[f"__c{i}" for i in range(len(raw))])
     return positional.select(*[F.col(f"__c{positions[n]}").alias(n) for n in expected])
 

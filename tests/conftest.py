@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "shop_customers", "shop_sellers", "shop_products", "shop_sales", "shop_sale_items",
     "dealer_vehicles", "dealerships", "vehicle_sales", "lineitem", "part", "orders", "customer", "supplier",
+    "events",
 )
 
 
