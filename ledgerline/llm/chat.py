@@ -1,8 +1,9 @@
 """Format conversations as training text, with the assistant's words marked for the loss.
 
-A turn is a list of typed parts.  A visitor turns each part into text: a text
-part stands as written, an image, audio or document part becomes a placeholder,
-and its reference and token count are recorded in reading order.
+A turn is a list of typed parts.  A visitor goes through them in order: text parts
+stand as written, an image, audio or document part becomes a placeholder, and its
+reference and token count are recorded.  Text parts that follow each other are one
+text, so a control string can't be put together from several of them either.
 
 The template's control strings all start with ``<|``.  Inside texts that pair
 never appears: ``<|`` is written ``<\\|``, ``<\\|`` is written ``<\\\\|`` and so on,
@@ -37,19 +38,22 @@ def text_part(text: Column) -> Column:
         F.lit("text").alias("kind"), text.alias("text"), none.cast("string").alias("ref"), none.cast("long").alias("tokens")))
 
 
-def _visited(part: Column) -> Column:
-    kind = part["kind"]
-    return (
-        F.when(kind == "text", escaped(part["text"]))
-        .when(kind == "image", "<|image|>").when(kind == "audio", "<|audio|>").otherwise("<|document|>")
-    )
+def _visited(parts: Column) -> Column:
+    """All parts of a turn as text: ``open`` gathers text parts until a placeholder or the end closes them."""
+    placeholder = lambda kind: F.when(kind == "image", "<|image|>").when(kind == "audio", "<|audio|>").otherwise("<|document|>")
+    visit = lambda seen, part: F.when(part["kind"].eqNullSafe("text"), F.struct(
+        seen["done"].alias("done"), F.concat(seen["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
+    ).otherwise(F.struct(
+        F.concat(seen["done"], escaped(seen["open"]), placeholder(part["kind"])).alias("done"), F.lit("").alias("open")))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escaped(seen["open"])))
 
 
 def formatted(turns: DataFrame) -> DataFrame:
     """One row per conversation of ``turns`` (conv_id, turn, role, parts).
 
     ``parts`` is an array of (kind, text, ref, tokens); a kind other than text,
-    image or audio counts as a document, and a null array as no parts.  Turns are
+    image or audio, or none, counts as a document, and a null array as no parts.  Turns are
     ordered by number, then role and content; repeated rows stay.
 
     Returns conv_id, n_turns, ``text``, ``loss_spans`` (start and length in UTF-8
@@ -60,9 +64,9 @@ def formatted(turns: DataFrame) -> DataFrame:
     head = F.concat(F.lit(START), F.replace(escaped(F.col("role")), F.lit("\n"), F.lit(LINE_BREAK)), F.lit("\n"))
     rendered = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"),
-        F.array_join(F.transform(parts, _visited), "").alias("body"),
-        F.transform(F.filter(parts, lambda p: p["kind"] != "text"), lambda p: F.struct(
-            p["ref"].alias("ref"), p["kind"].alias("kind"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))).alias("attached"),
+        _visited(parts).alias("body"),
+        F.transform(F.filter(parts, lambda p: ~p["kind"].eqNullSafe("text")), lambda p: F.struct(
+            p["ref"].alias("ref"), F.coalesce(p["kind"], F.lit("document")).alias("kind"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))).alias("attached"),
     ).withColumn("piece", F.concat("head", "body", F.lit(END + "\n")))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     placed = rendered.withColumn("at", F.sum(F.octet_length("piece").cast("long")).over(

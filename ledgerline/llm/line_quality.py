@@ -4,9 +4,10 @@
 counts, per host, how many different documents hold each line, removes the
 lines above a limit and says how much of each text remains.
 
-The common lines of a large group of near copies look like a site's footer.
-With ``keep_first`` the document with the smallest id that holds a shared line
-keeps it, so that one whole member is left for near-copy removal to keep.
+The common lines of a large group of near copies look like a site's footer, and
+so does a passage that many pages quote.  With ``keep_first`` the first document
+that holds a shared line keeps its whole text, so no line vanishes from the corpus
+and near-copy removal finds one whole member of each group.
 
 Copies of one document count once: a document is known by the hash of its whole
 text, so a text copied a thousand times does not make its own lines look like a
@@ -53,8 +54,10 @@ def _repeated_words(w: Column) -> Column:
     """Words inside three-word windows that occur more than once.
 
     Each window becomes one number: its hash, with the window's position in the
-    lowest bits.  Sorting brings equal windows together; the positions of
-    those are sorted again, and each adds the words that the one before has not.
+    lowest bits.  Sorting brings equal windows together.  As the position takes bits
+    from the hash, in long texts different windows can share a number, so neighbours
+    are compared word by word, the next but one included.  The positions of equal
+    windows are sorted again, and each adds the words that the one before has not.
     """
     left = lambda v, n: F.call_function("shiftleft", v, n)
     right = lambda v, n: F.call_function("shiftright", v, n)
@@ -68,11 +71,13 @@ def _repeated_words(w: Column) -> Column:
             F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))),
             lambda x, i: left(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)), bits).bitwiseOR(i),
         )
-        # Two neighbours of one window differ in no bit above the position.
-        near = lambda v, other: right(v.bitwiseXOR(other), bits) == 0
-        twins = lambda s: F.filter(s, lambda v, i: F.coalesce(near(v, F.get(s, i + 1)), F.lit(False)) | F.coalesce(
-            near(v, F.get(s, i - 1)), F.lit(False)))
-        places = F.transform(let(F.sort_array(windows), twins), lambda v: v.bitwiseAND(left(F.lit(1).cast("long"), bits) - 1))
+        place = lambda v: v.bitwiseAND(left(F.lit(1).cast("long"), bits) - 1).cast("int")
+        same_words = lambda p, q: (F.get(h, p) == F.get(h, q)) & (F.get(h, p + 1) == F.get(h, q + 1)) & (F.get(h, p + 2) == F.get(h, q + 2))
+        # Two numbers of one window differ in no bit above the position.
+        equal = lambda v, other: F.when(right(v.bitwiseXOR(other), bits) == 0, same_words(place(v), place(other))).otherwise(False)
+        twins = lambda s: F.filter(s, lambda v, i: equal(v, F.get(s, i + 1)) | equal(v, F.get(s, i - 1)) | equal(
+            v, F.get(s, i + 2)) | equal(v, F.get(s, i - 2)))
+        places = F.transform(let(F.sort_array(windows), twins), place)
         return let(F.sort_array(places), covered)
 
     hashes = F.transform(w, lambda x: F.xxhash64(x))
@@ -89,46 +94,52 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\P{L}+", " "))
 
 
-def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, keep_first: bool = False) -> DataFrame:
+def without_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, keep_first: Column | None = None) -> DataFrame:
     """``docs`` (doc_id, source, text, ...) without shared lines, and with ``share_left`` and ``depleted`` added.
 
     A line goes if more than ``max_documents`` different documents of the same source
-    hold it, or ten times as many for a line of under 20 letters.  With
-    ``keep_first`` the one with the smallest doc_id keeps the line: use it where
-    near copies are removed later.  ``share_left`` is the part of the text's
-    letters that remains (1 if nothing was removed), and a text is depleted when
-    it is under 0.3.  Null texts stay null and are not depleted; documents without
-    a source count as one host.  Other columns are passed on; columns named
+    hold it, or ten times as many for a line of under 20 letters.  ``keep_first`` is a
+    condition on the columns of ``docs``: of the documents that meet it, the one with
+    the smallest doc_id that holds a shared line keeps all its lines.  Use it where
+    near copies are removed later, with the conditions that a document must meet to
+    stay.  ``share_left`` is the part of the text's letters that remains (1 if nothing
+    was removed), and a text is depleted when it is under 0.3.  Null texts stay null
+    and are not depleted; documents without a source count as one host.  A row given
+    twice is judged like a single one.  Other columns are passed on; columns named
     share_left or depleted are replaced.
     """
+    document, first = F.xxhash64("text"), F.lit(False) if keep_first is None else F.coalesce(keep_first, F.lit(False))
     lines = docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("document"),
-        _lines(F.col("text")).alias("lines"))
+        "doc_id", F.coalesce("source", F.lit("")).alias("host"), document.alias("document"),
+        F.when(first, F.struct("doc_id", document.alias("document"))).alias("first"), _lines(F.col("text")).alias("lines"))
     shared = (
-        lines.select("doc_id", "host", "document", F.explode(F.array_distinct("lines")).alias("at"))
-        .groupBy("host", "at.line", "at.chars", "document").agg(F.min("doc_id").alias("keeper"))
-        .groupBy("host", "line", "chars").agg(F.count("*").alias("documents"), F.min("keeper").alias("keeper"))
+        lines.select("first", "host", "document", F.explode(F.array_distinct("lines")).alias("at"))
+        .groupBy("host", "at.line", "at.chars", "document").agg(F.min("first").alias("first"))
+        .groupBy("host", "line", "chars").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
         .where(F.col("documents") > F.when(F.col("chars") < SHORT_LINE_CHARS, SHORT_LINE_FACTOR).otherwise(1) * max_documents)
-        .select("host", "line", "keeper")
+        .select("host", "line", "first")
     )
-    removed = (
-        lines.select("doc_id", "host", F.explode("lines").alias("at"))
-        .select("doc_id", "host", "at.line", "at.chars")
-        .join(shared, ["host", "line"]).where((F.col("doc_id") != F.col("keeper")) | F.lit(not keep_first))
-        .groupBy("doc_id").agg(F.collect_set("line").alias("gone"), F.sum("chars").alias("chars"))
+    found = (
+        lines.select("doc_id", "document", "host", F.posexplode("lines").alias("place", "at"))
+        .select("doc_id", "document", "host", "at.line", F.struct("place", "at.line", "at.chars").alias("lost"))
+        .join(shared, ["host", "line"])
     )
-    gone = free_name(docs, "gone")
-    removed = removed.select("doc_id", F.struct("gone", "chars").alias(gone))
+    removed = found.groupBy("doc_id", "document").agg(
+        F.collect_set("lost").alias("lost"), F.max(F.col("first").eqNullSafe(F.struct("doc_id", "document"))).alias("whole")
+    ).where(~F.col("whole"))
+    gone, key = free_name(docs, "gone"), free_name(docs, "document")
+    chars = F.aggregate("lost.chars", F.lit(0).cast("long"), lambda n, x: n + x)
+    removed = removed.select("doc_id", F.col("document").alias(key), F.struct(
+        F.array_distinct("lost.line").alias("lines"), chars.alias("chars")).alias(gone))
     whole = F.aggregate(_lines(F.col("text"))["chars"], F.lit(0).cast("long"), lambda n, x: n + x)
-    measured = docs.drop("share_left", "depleted").withColumn("share_left", whole.cast("double"))
-    joined = measured.join(removed, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(F.col(gone)["gone"], F.xxhash64(normal_line(x))))
+    measured = docs.drop("share_left", "depleted").withColumns({"share_left": whole.cast("double"), key: document})
+    joined = measured.join(removed, ["doc_id", key], "left")
+    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(F.col(gone)["lines"], F.xxhash64(normal_line(x))))
     left = F.when(F.col(gone).isNull(), 1.0).otherwise(1 - F.col(gone)["chars"] / F.col("share_left"))
     return (
         joined.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
         .withColumn("share_left", left)
         .withColumn("depleted", F.col("share_left") < MIN_SHARE_LEFT)
-        .drop(gone)
         .select(*[c for c in docs.columns if c not in ("share_left", "depleted")], "share_left", "depleted")
     )
 

@@ -34,8 +34,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its text measures, and whether it passes them and keeps enough of its lines."""
     docs = documents(spark, folder).select("doc_id", "source", "text")
     counts = docs.withColumn("counts", line_quality.text_counts(F.col("text")))
-    judged = line_quality.without_shared_lines(counts, keep_first=True)
     failed = line_quality.base_failed(F.col("counts"))
+    judged = line_quality.without_shared_lines(counts, keep_first=~failed)
     return judged.select(
         "doc_id", "counts.*", failed.alias("base_failed"), (~failed & ~F.col("depleted")).alias("kept"), "share_left"
     )
@@ -75,8 +75,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes."""
     docs = documents(spark, folder)
-    checks = docs.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.sharded(docs).join(checks, "doc_id").select(
+    text = F.coalesce("text", F.lit(""))
+    checks = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.crc32(text.cast("binary")).alias("text_crc32")).distinct()
+    return sharding.sharded(docs).join(checks, ["doc_id", "text_hash"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
