@@ -15,23 +15,28 @@ from ledgerline.staging import run_folder
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that many documents of a source share; drop documents short, repetitive or depleted before or after."""
     counts = free_name(docs, "counts")
-    judged = line_quality.without_shared_lines(docs.withColumn(counts, line_quality.text_counts(F.col("text"))), keep_first=True)
-    passed = judged.where(~line_quality.base_failed(F.col(counts)) & ~F.col("depleted"))
+    passes = ~line_quality.base_failed(F.col(counts))
+    judged = line_quality.without_shared_lines(docs.withColumn(counts, line_quality.text_counts(F.col("text"))), keep_first=passes)
+    passed = judged.where(passes & ~F.col("depleted"))
     rest_failed = line_quality.base_failed(line_quality.text_counts(F.col("text")))
     return passed.where(F.when(F.col("share_left") < 1, ~rest_failed).otherwise(True)).select(*docs.columns)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in none of the languages learned from the labelled ones."""
-    found = language.identified(docs, language.learn(docs))
+    """Drop documents that are in none of the languages learned from the labelled ones, which there must be."""
+    model = language.learn(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language, so there is nothing to tell languages by")
+    found = language.identified(docs, model)
     unknown = found.where((F.col("lang") == language.UNKNOWN) | (F.col("fit") < language.MIN_FIT)).select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, once if its row is repeated."""
     groups = near_copies.near_copies(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
