@@ -30,6 +30,7 @@ SHORT_LINE_FACTOR = 10  # so many times the limit of other lines
 MIN_SHARE_LEFT = 0.3  # a text that keeps less than this is depleted
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+LONG_TEXT_BITS = 16  # texts with positions longer than this, over 65,535 words, leave few bits for hashes
 
 
 def text_counts(text: Column) -> Column:
@@ -56,7 +57,7 @@ def _repeated_words(w: Column) -> Column:
     Each window becomes one number: its hash, with the window's position in the
     lowest bits.  Sorting brings equal windows together.  As the position takes bits
     from the hash, in long texts different windows can share a number, so neighbours
-    are compared word by word, the next but one included.  The positions of equal
+    are compared word by word, in long texts the next but one too.  The positions of equal
     windows are sorted again, and each adds the words that the one before has not.
     """
     left = lambda v, n: F.call_function("shiftleft", v, n)
@@ -75,8 +76,8 @@ def _repeated_words(w: Column) -> Column:
         same_words = lambda p, q: (F.get(h, p) == F.get(h, q)) & (F.get(h, p + 1) == F.get(h, q + 1)) & (F.get(h, p + 2) == F.get(h, q + 2))
         # Two numbers of one window differ in no bit above the position.
         equal = lambda v, other: F.when(right(v.bitwiseXOR(other), bits) == 0, same_words(place(v), place(other))).otherwise(False)
-        twins = lambda s: F.filter(s, lambda v, i: equal(v, F.get(s, i + 1)) | equal(v, F.get(s, i - 1)) | equal(
-            v, F.get(s, i + 2)) | equal(v, F.get(s, i - 2)))
+        beside = lambda s, v, i, n: equal(v, F.get(s, i + n)) | equal(v, F.get(s, i - n))
+        twins = lambda s: F.filter(s, lambda v, i: beside(s, v, i, 1) | F.when(bits > LONG_TEXT_BITS, beside(s, v, i, 2)).otherwise(False))
         places = F.transform(let(F.sort_array(windows), twins), place)
         return let(F.sort_array(places), covered)
 
