@@ -1,4 +1,4 @@
-"""What led to an event: nearest earlier events, found without pairing events."""
+"""Events of users: what led to each one, and the sessions they form."""
 
 from __future__ import annotations
 
@@ -49,3 +49,37 @@ def _with_other(rows: DataFrame, *group: str) -> DataFrame:
     last = F.lag("event").over(order)
     return rows.withColumn("last", last).withColumn("other", F.last(
         F.when(F.col("last.event_type") != F.col("event.event_type"), F.col("last")), ignorenulls=True).over(order)).drop("last")
+
+
+def user_sessions(events: DataFrame, pause_hours: int = 6) -> DataFrame:
+    """(user_id, session_start, session_end, events, purchases) of ``events`` (event_id, ts, user_id, event_type).
+
+    A pause of more than ``pause_hours``, at least one, ends a user's session.  The last two
+    columns count different event ids, of all events and of purchases.  Rows without a
+    user or a time are left out.
+    """
+    return session_totals(with_session(events, pause_hours))
+
+
+def session_totals(events: DataFrame) -> DataFrame:
+    """The sessions of ``events`` that ``with_session`` has marked."""
+    return events.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"), F.count_distinct("event_id").alias("events"),
+        F.count_distinct(F.when(F.col("event_type") == "purchase", F.col("event_id"))).alias("purchases"))
+
+
+def with_session(events: DataFrame, pause_hours: int = 6) -> DataFrame:
+    """``events`` that have a user and a time, with the ``session_start`` of their session.
+
+    Events within one hour of the clock belong together, so sessions are found on one
+    row per user and hour.  A user with very many events is still a short list.
+    """
+    hour = F.substring(F.col("ts").cast("string"), 1, 13)  # as written, so no time zone is involved
+    known = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withColumn("hour", hour)
+    order = Window.partitionBy("user_id").orderBy("hour")
+    before = F.lag("last").over(order)
+    apart = before.isNull() | (F.col("first") - before > F.expr(f"INTERVAL {int(pause_hours)} HOURS"))
+    hours = known.groupBy("user_id", "hour").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    starts = hours.withColumn("start", F.when(apart, F.col("first"))).select(
+        "user_id", "hour", F.last("start", ignorenulls=True).over(order).alias("session_start"))
+    return known.join(starts, ["user_id", "hour"]).drop("hour")

@@ -13,7 +13,7 @@ from ledgerline.plans.sales_reports import REVENUE_BY_MONTH_SQL, SALES_INDICATOR
 from ledgerline.plans.snapshots import read_keyed_snapshot
 from ledgerline.plans.workspace import run_folder
 from ledgerline.sources.parquet import read_dataset
-from ledgerline.streaming import jobs
+from ledgerline.streaming import events, jobs
 from ledgerline.streaming.sources import table_stream
 from ledgerline.tabs import DEALER_TABLES, TAB_TABLES
 
@@ -21,6 +21,17 @@ STREAMING_ITEM_VALIDATION_SQL = CLEAN_SALE_ITEMS_SQL
 STREAMING_REVENUE_BY_MONTH_SQL = REVENUE_BY_MONTH_SQL
 STREAMING_SALES_INDICATORS_SQL = SALES_INDICATORS_SQL
 STREAMING_VEHICLE_SALES_SNAPSHOT_SQL = "SELECT * FROM vehicle_sales"
+STREAMING_USER_SESSIONS_SQL = """
+WITH known AS (SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+apart AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 6 HOURS, true) AS new FROM known),
+numbered AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM apart)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT event_id) AS events,
+       count(DISTINCT event_id) FILTER (event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, session"""
+STREAMING_CLICK_PURCHASES_SQL = """
+SELECT DISTINCT c.user_id, c.event_id AS click_id, p.event_id AS purchase_id, c.ts AS click_ts, p.ts AS purchase_ts
+FROM events c JOIN events p ON p.user_id = c.user_id AND p.ts BETWEEN c.ts AND c.ts + INTERVAL 24 HOURS
+WHERE c.event_type = 'click' AND p.event_type = 'purchase'"""
 
 
 def streaming_item_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +73,18 @@ def streaming_dealership_daily_revenue(spark: SparkSession, folder: str) -> Data
     rows = table_stream(spark, folder, DEALER_TABLES["vendas"])
     jobs.dealership_daily_revenue(rows, f"{root}/daily", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/daily")
+
+
+def streaming_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of the users' events, cut at pauses of more than six hours; events may be two months late."""
+    root = run_folder(spark, "stream-sessions")
+    events.sessions(table_stream(spark, folder, "events"), f"{root}/sessions", f"{root}/checkpoint", late_hours=60 * 24)
+    return events.read_sessions(spark, f"{root}/sessions")
+
+
+def streaming_click_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases within a day after a click of the same user; events may be two months late."""
+    root = run_folder(spark, "stream-clicks")
+    streams = (table_stream(spark, folder, "events") for _ in range(2))
+    events.click_purchases(*streams, f"{root}/matches", f"{root}/checkpoint", lateness="60 days")
+    return events.read_click_purchases(spark, f"{root}/matches")

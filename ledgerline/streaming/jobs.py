@@ -28,13 +28,13 @@ ITEM_MEASURE_HEADERS = ("Quantidade", "ValorUnitario", "ValorTotal", "Desconto",
 SURPLUS = "surplus"
 
 
-def _run(query: StreamingQuery) -> None:
+def run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _available_now(df: DataFrame, checkpoint: str):
+def available_now(df: DataFrame, checkpoint: str):
     return df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
 
 
@@ -46,10 +46,10 @@ def validate_items(items: DataFrame, cleaned_location: str, quarantine_location:
     """
     cleaned = clean_sale_items(blanks_to_nulls(items))
     bad = unreadable_numbers(items, "ItensVendas", list(ITEM_MEASURE_HEADERS))
-    q1 = _available_now(cleaned, f"{checkpoint}/cleaned").format("parquet").start(cleaned_location)
-    q2 = _available_now(bad, f"{checkpoint}/quarantine").format("parquet").start(quarantine_location)
-    _run(q1)
-    _run(q2)
+    q1 = available_now(cleaned, f"{checkpoint}/cleaned").format("parquet").start(cleaned_location)
+    q2 = available_now(bad, f"{checkpoint}/quarantine").format("parquet").start(quarantine_location)
+    run(q1)
+    run(q2)
 
 
 def _static(df: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def _keep_totals(items: DataFrame, static: tuple[DataFrame, ...], kinds: tuple[s
             replace_dataset(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), totals_location)
         publish(read_dataset(spark, totals_location).drop("batch_id"))
 
-    _run(_available_now(items, checkpoint).foreachBatch(add).start())
+    run(available_now(items, checkpoint).foreachBatch(add).start())
 
 
 def revenue_by_month(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame,
@@ -112,7 +112,7 @@ def vehicle_sales_snapshot(rows: DataFrame, snapshot_location: str, checkpoint:
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into_snapshot(batch.sparkSession, batch, snapshot_location, key, order_by)
 
-    _run(_available_now(rows, checkpoint).foreachBatch(merge).start())
+    run(available_now(rows, checkpoint).foreachBatch(merge).start())
 
 
 def dealership_daily_revenue(rows: DataFrame, output_location: str, checkpoint: str,
@@ -144,7 +144,7 @@ def dealership_daily_revenue(rows: DataFrame, output_location: str, checkpoint:
             F.coalesce("valor", F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("valor"),
         )
     )
-    _run(_available_now(daily, checkpoint).outputMode("append").format("parquet").start(output_location))
+    run(available_now(daily, checkpoint).outputMode("append").format("parquet").start(output_location))
 
 
 def tab_export_schema(tab: str) -> StructType:
@@ -192,7 +192,7 @@ def ingest_tab_exports(stream: DataFrame, tab: str, raw_location: str, set_aside
             .partitionBy("batch_id").parquet(set_aside_location)
         )
 
-    _run(_available_now(stream, checkpoint).foreachBatch(write).start())
+    run(available_now(stream, checkpoint).foreachBatch(write).start())
 
 
 def read_tab_export_stream(spark: SparkSession, path: str, tab: str, max_files_per_trigger: int = 1) -> DataFrame:

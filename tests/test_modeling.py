@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import modeling
+from ledgerline.operators import modeling, recommendations
 from ledgerline.plans import modeling as plans
 from ledgerline.plans.cleaned import clean_tab
 
@@ -60,3 +61,23 @@ def test_anomalies_match_brute_force(spark):
         spread = max(1.4826 * mad, max(med, 1.0) ** 0.5)
         expected |= {(q, m) for q, m, u in rows if q == p and abs((u - med) / spread) > 3.5}
     assert got == expected == {("a", "2024-07")}
+
+
+def test_recommended_products(spark):
+    # Made-up purchases: customers of even number buy from the first ten products, others from the next ten; all buy product 20.
+    rng = random.Random(5)
+    bought = {(c, p) for c in range(200) for p in [20, *rng.sample(range(10 * (c % 2), 10 * (c % 2) + 10), 6)]}
+    bought |= {(999, p) for p in range(24)} | {(998, 23)}
+    rows = spark.createDataFrame(sorted(bought), "clienteid long, produtoid long")
+    products = spark.createDataFrame([(p,) for p in [*range(25), 3, None]], "produtoid long")
+    got = recommendations.recommended(rows, products).collect()
+    lists = {}
+    for r in sorted(got):
+        lists.setdefault(r.clienteid, []).append(r.produtoid)
+        assert r.position == len(lists[r.clienteid]) and (r.clienteid, r.produtoid) not in bought
+    assert {c: len(set(p)) for c, p in lists.items()} == {c: 10 for c in [*range(200), 998]} | {999: 1}
+    for c in range(200):  # the rest of the customer's own ten come first
+        assert set(lists[c][:4]) == {p for p in range(10 * (c % 2), 10 * (c % 2) + 10) if (c, p) not in bought}
+    hits = recommendations.held_out_hits(rows, products).first()
+    assert hits.held_out > 200 and hits.hits > hits.most_bought_hits > 0
+    assert recommendations.recommended(rows.limit(0), products).count() == 0
