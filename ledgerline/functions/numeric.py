@@ -41,7 +41,7 @@ def to_numeric_or_null(c: Column | str) -> Column:
 
 
 def to_double_strict(c: Column | str, label: str | None = None) -> Column:
-    """Text -> double; null and the empty string give null, any other non-number fails the job.
+    """Text -> double; null and the empty string give null, anything else, or a number too large for a double, fails the job.
 
     The failure is raised by ``raise_error`` when the value is evaluated, so a
     plan that never reads the column never checks it.
@@ -51,7 +51,7 @@ def to_double_strict(c: Column | str, label: str | None = None) -> Column:
     what = label or "value"
     return (
         F.when(col.isNull() | (col == F.lit("")), F.lit(None).cast("double"))
-        .when(text.rlike(PLAIN_DECIMAL_PATTERN), text.cast("double"))
+        .when(text.rlike(PLAIN_DECIMAL_PATTERN) & (F.abs(text.cast("double")) < float("inf")), text.cast("double"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"{what} is not a plain decimal number: '"), col, F.lit("'")))
         )

@@ -10,7 +10,7 @@ key such as a house account is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label
@@ -55,11 +55,11 @@ def revenue_by_state(wide: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_seller(wide: DataFrame) -> DataFrame:
-    """Revenue, units and number of distinct sales per seller id, known seller or not."""
+def revenue_by_seller(wide: DataFrame, period: Column | None = None) -> DataFrame:
+    """Revenue, units and number of distinct sales per seller id, known seller or not; also per ``periodo`` if given."""
     return (
         wide.where(F.col("vendedorid").isNotNull())
-        .groupBy("vendedorid")
+        .groupBy("vendedorid", *([] if period is None else [period.alias("periodo")]))
         .agg(
             sum_amount("valortotal").alias("revenue"),
             sum_amount("quantidade").alias("units"),

@@ -1,8 +1,9 @@
 """Which products a customer is likely to buy next, learned from what customers have bought.
 
-Two products are related if the same customers buy them.  A customer's products vote for
-those related to them, each with the share of its buyers who also bought the other one.
-Where the votes name fewer than ten new products, the most bought ones follow.
+A product that many customers buy is likely for everyone.  Two products are related if
+their buyers overlap by more than that alone explains, and each product a customer has
+raises the chance of those related to it.  Few buyers prove little, so their overlap
+counts for less.
 
 Every step is a join along purchases, so the work grows with the purchases and no table
 of all customers by all products is ever made.
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP = 10
-RELATED = 30  # products that a product votes for
+RELATED = 30  # products that a product can speak for
+DOUBT = 50  # as if each product had so many more buyers, who show no relation
 
 
 def bought_products(items: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,21 +51,28 @@ def recommended(bought: DataFrame, products: DataFrame, top: int = TOP) -> DataF
     A customer gets fewer only if fewer are left on the list.
     """
     popular = by_buyers(bought, products)
+    customers = bought.select("clienteid").distinct().count() or 1
+    usual = popular.select("produtoid", (F.col("buyers") / customers).alias("usual"))
     both = bought.join(bought.withColumnRenamed("produtoid", "other"), "clienteid").where("produtoid <> other")
-    share = F.col("n") / F.col("buyers")
-    strongest = F.row_number().over(Window.partitionBy("produtoid").orderBy(F.desc("share"), "other"))
+    raised = (F.col("n") - F.col("buyers") * F.col("usual")) / (F.col("buyers") + DOUBT)
+    strongest = F.row_number().over(Window.partitionBy("produtoid").orderBy(F.desc("raised"), "other"))
     related = (
         both.groupBy("produtoid", "other").agg(F.count(F.lit(1)).alias("n")).join(popular.select("produtoid", "buyers"), "produtoid")
-        .select("produtoid", "other", share.alias("share")).withColumn("rank", strongest).where(F.col("rank") <= RELATED)
+        .join(usual.withColumnRenamed("produtoid", "other"), "other")
+        .select("produtoid", "other", raised.alias("raised")).where("raised > 0")
+        .withColumn("rank", strongest).where(F.col("rank") <= RELATED)
     )
     votes = (
-        bought.join(related, "produtoid").groupBy("clienteid", F.col("other").alias("produtoid")).agg(F.sum("share").alias("votes"))
+        bought.join(related, "produtoid").groupBy("clienteid", F.col("other").alias("produtoid")).agg(F.sum("raised").alias("raised"))
         .join(bought, ["clienteid", "produtoid"], "left_anti")
     )
-    rest = most_bought_first(bought, popular, top).select("clienteid", "produtoid", (1e-9 / F.col("place")).alias("votes"))
-    order = Window.partitionBy("clienteid").orderBy(F.desc("votes"), "produtoid")
+    rest = most_bought_first(bought, popular, top).select("clienteid", "produtoid", F.lit(0.0).alias("raised"))
+    sizes = bought.groupBy("clienteid").agg(F.count(F.lit(1)).alias("size"))
+    likely = F.round(F.col("size") * F.col("usual") + F.col("raised"), 12)
+    order = Window.partitionBy("clienteid").orderBy(F.desc("likely"), "produtoid")
     return (
-        votes.union(rest).groupBy("clienteid", "produtoid").agg(F.round(F.sum("votes"), 12).alias("votes"))
+        votes.union(rest).groupBy("clienteid", "produtoid").agg(F.sum("raised").alias("raised"))
+        .join(usual, "produtoid").join(sizes, "clienteid").withColumn("likely", likely)
         .withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
         .select("clienteid", "position", "produtoid")
     )

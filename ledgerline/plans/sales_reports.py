@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import month_label
+from ledgerline.functions.text import blank_to_null
 from ledgerline.operators import aggregates, indicators, joins, ranking
 from ledgerline.plans.cleaned import (
     CLEAN_CUSTOMERS_SQL,
@@ -18,7 +20,7 @@ from ledgerline.plans.cleaned import (
     clean_tab,
 )
 from ledgerline.staging import Stage
-from ledgerline.tabs import read_table
+from ledgerline.tabs import read_tab, read_table
 
 # DuckDB: the four cleaned tabs and the wide table built from them.
 CLEAN_TABS_SQL = f"""
@@ -116,6 +118,13 @@ REVENUE_BY_SELLER_SQL = _with_wide(
        count(DISTINCT vendasid) AS sales
 FROM wide WHERE vendedorid IS NOT NULL GROUP BY 1"""
 )
+SELLER_MONTHLY_REVENUE_SQL = _with_wide(
+    f"""SELECT w.vendedorid, s.vendedor, w.periodo, w.revenue, w.units, w.sales
+FROM (SELECT vendedorid, strftime(data, '%Y-%m') AS periodo, {_sum_sql('valortotal')} AS revenue,
+             {_sum_sql('quantidade')} AS units, count(DISTINCT vendasid) AS sales
+      FROM wide WHERE vendedorid IS NOT NULL AND data IS NOT NULL GROUP BY 1, 2) w
+LEFT JOIN (SELECT VendedorID, min(nullif(Vendedor, '')) AS vendedor FROM shop_sellers GROUP BY 1) s ON s.VendedorID = w.vendedorid"""
+)
 REVENUE_CUBE_STATE_MONTH_SQL = _with_wide(
     f"""SELECT 'state_month' AS level, k.estado, k.periodo, {_sum_sql('valortotal')} AS revenue
 FROM (SELECT nullif(upper(trim(estado)), '') AS estado, strftime(data, '%Y-%m') AS periodo, valortotal FROM wide) k
@@ -226,6 +235,15 @@ def revenue_by_seller(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.revenue_by_seller(sums)
 
 
+def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and sales per seller and month, with one of the seller's names (the first by code point)."""
+    sums = sale_sums_of(spark, folder, "valortotal", "quantidade", sale_columns=("vendedorid", "data"))
+    names = read_tab(spark, folder, "Vendedores").groupBy(F.col("VendedorID").alias("vendedorid")).agg(
+        F.min(blank_to_null(F.col("Vendedor"))).alias("vendedor"))
+    months = aggregates.revenue_by_seller(sums.where(F.col("data").isNotNull()), month_label("data"))
+    return months.join(names, "vendedorid", "left").select("vendedorid", "vendedor", "periodo", "revenue", "units", "sales")
+
+
 def revenue_cube_state_month(spark: SparkSession, folder: str) -> DataFrame:
     sums = sale_sums_of(spark, folder, "valortotal", sale_columns=("data",), customer_columns=("estado",))
     return aggregates.revenue_cube_state_month(sums)

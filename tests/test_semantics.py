@@ -93,6 +93,8 @@ def test_numbers(spark):
     assert [r[0] for r in ok.select(to_double_strict("v")).collect()] == [1000.0, 56.3, None, None]
     with pytest.raises(Exception, match="not a plain decimal"):
         spark.createDataFrame([("abc",)], "v string").select(to_double_strict("v")).collect()
+    with pytest.raises(Exception, match="plain decimal"):
+        spark.createDataFrame([("1e999",)], "v string").select(to_double_strict("v")).collect()
 
 
 def test_dates(spark):

@@ -31,6 +31,7 @@ CASES = [
     (sales_reports.revenue_by_month, sales_reports.REVENUE_BY_MONTH_SQL),
     (sales_reports.revenue_by_state, sales_reports.REVENUE_BY_STATE_SQL),
     (sales_reports.revenue_by_seller, sales_reports.REVENUE_BY_SELLER_SQL),
+    (sales_reports.seller_monthly_revenue, sales_reports.SELLER_MONTHLY_REVENUE_SQL),
     (sales_reports.revenue_cube_state_month, sales_reports.REVENUE_CUBE_STATE_MONTH_SQL),
     (sales_reports.top_product, sales_reports.TOP_PRODUCT_SQL),
     (sales_reports.top_customer, sales_reports.TOP_CUSTOMER_SQL),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, check_against_sql
 from ledgerline.plans import sales_reports, streams
+from ledgerline.operators.quality import unreadable_numbers
 from ledgerline.plans.cleaned import clean_tab
 from ledgerline.plans.snapshots import read_keyed_snapshot
 from ledgerline.sources.parquet import read_dataset
@@ -77,8 +78,10 @@ def test_item_validation_restart_has_no_loss_or_repeat(spark, sf001):
     got = spark.read.parquet(f"{scratch}/clean").collect()
     expected = clean_tab(spark, sf001, "ItensVendas").collect()
     assert_same_rows(got, expected)
-    bad = spark.read.parquet(f"{scratch}/bad")
-    assert bad.count() == bad.distinct().count() or bad.count() > 0
+    numbers = ("Quantidade", "ValorUnitario", "ValorTotal", "Desconto", "TotalComDesconto")
+    bad = spark.read.parquet(f"{scratch}/bad").collect()
+    assert_same_rows(bad, unreadable_numbers(source.drop("__n"), "ItensVendas", list(numbers)).collect())
+    assert len(bad) > 100
 
 
 def test_dealership_days_close_after_lateness(spark, sf001):
@@ -88,6 +91,7 @@ def test_dealership_days_close_after_lateness(spark, sf001):
     landing = f"{scratch}/staged/*"
     jobs.dealership_daily_revenue(parquet_stream(spark, landing, source.schema), f"{scratch}/daily", f"{scratch}/ck")
     daily = spark.read.parquet(f"{scratch}/daily")
+    assert daily.count() > 100
     # Every emitted (dealership, day) appears once and never exceeds the batch total.
     assert daily.count() == daily.select("id_concessionarias", "dia").distinct().count()
     exact = source.groupBy("id_concessionarias", F.col("data_venda").cast("date").alias("dia")).agg(
