@@ -27,8 +27,8 @@ def test_tier_model_predicts_only_unreadable_tiers(spark, sf001):
     customers = spark.read.parquet(f"{sf001}/shop_customers.parquet").select(
         F.col("ClienteID").alias("clienteid"), F.col("Status").alias("status"))
     features = modeling.purchase_features(clean_tab(spark, sf001, "Vendas"), clean_tab(spark, sf001, "ItensVendas"))
-    predicted, accuracy = modeling.tier_model(customers, features)
-    assert 0.0 <= accuracy <= 1.0
+    predicted, accuracy, commonest = modeling.tier_model(customers, features)
+    assert accuracy > commonest - 0.02
     rows = predicted.collect()
     assert {r.predicted_tier for r in rows} <= set(modeling.KNOWN_TIERS)
     readable = {r.clienteid for r in customers.where(modeling.tier_label().isNotNull()).collect()}
