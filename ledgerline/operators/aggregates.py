@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label
-from ledgerline.functions.numeric import sum_amount
+from ledgerline.functions.numeric import rounded_amount, sum_amount
 from ledgerline.functions.text import state_key
 
 
@@ -97,3 +97,26 @@ def revenue_cube_state_month(wide: DataFrame) -> DataFrame:
         .otherwise("all")
     )
     return cube.where(keep).select(level.alias("level"), "estado", "periodo", "revenue")
+
+
+def revenue_overcount(sale_sums: DataFrame, items: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per month of a sale: the revenue that the reports show, the items' amounts counted once, and the excess.
+
+    ``sale_sums`` holds the wide table's ``valortotal`` per sale with its ``data``.  Counted once,
+    an item belongs to the month of its sale's earliest date; items without a known,
+    dated sale are left out.  Items are summed per sale before they meet the sales.
+    """
+    nothing = F.lit(0).cast("decimal(38,4)")
+    dated = sales.where(F.col("data").isNotNull())
+    first = dated.where(F.col("vendasid").isNotNull()).groupBy("vendasid").agg(F.min("data").alias("data"))
+    per_sale = items.groupBy("vendasid").agg(F.sum(rounded_amount("valortotal")).alias("once"))
+    parts = (
+        dated.select("data", nothing.alias("reported"), nothing.alias("once")),
+        sale_sums.where(F.col("data").isNotNull()).select("data", F.col("valortotal").alias("reported"), nothing.alias("once")),
+        per_sale.join(first, "vendasid").select("data", nothing.alias("reported"), "once"),
+    )
+    sums = parts[0].union(parts[1]).union(parts[2]).groupBy(month_label("data").alias("periodo")).agg(
+        F.coalesce(F.sum("reported"), nothing).alias("reported"), F.coalesce(F.sum("once"), nothing).alias("once"))
+    return sums.select(
+        "periodo", F.col("reported").cast("double").alias("reported"), F.col("once").cast("double").alias("counted_once"),
+        (F.col("reported") - F.col("once")).cast("double").alias("excess"))

@@ -13,8 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import sales_job, snapshots
-from ledgerline.plans.sales_reports import SALES_INDICATORS_SQL, SALES_WIDE_TABLE_SQL, sales_indicators, wide_table
+from ledgerline.operators import dealership
+from ledgerline.plans import sales_job, snapshots, star_schema
+from ledgerline.plans.cleaned import clean_tab
+from ledgerline.plans.sales_reports import CLEAN_TABS_SQL, SALES_INDICATORS_SQL, SALES_WIDE_TABLE_SQL, sales_indicators, wide_table
 from ledgerline.plans.workspace import run_folder
 from ledgerline.sinks.parquet import replace_dataset
 from ledgerline.sinks.serving import CatalogServingTable, publish
@@ -34,6 +36,20 @@ INGEST_SHEET_SQL = """
 SELECT VendasID, VendedorID, ClienteID, nullif(Data, '') AS Data, CAST(trim(nullif(Total, '')) AS DOUBLE) AS Total
 FROM shop_sales"""
 
+VEHICLE_SALES_DAILY_RUN_SQL = """
+SELECT s.id_veiculos, s.id_concessionarias, v.nome, d.concessionaria, count(*) AS sales, coalesce(sum(s.valor_pago), 0) AS paid,
+       v.valor * count(s.valor_pago) AS list_value
+FROM vehicle_sales s LEFT JOIN dealer_vehicles v USING (id_veiculos) LEFT JOIN dealerships d USING (id_concessionarias)
+GROUP BY s.id_veiculos, s.id_concessionarias, v.nome, d.concessionaria, v.valor"""
+SALES_STAR_SCHEMA_SQL = f"""
+WITH {CLEAN_TABS_SQL},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY vendasid ORDER BY
+    (vendedorid IS NOT NULL)::INT + (clienteid IS NOT NULL)::INT + (data IS NOT NULL)::INT + (total IS NOT NULL)::INT DESC,
+    vendedorid DESC NULLS LAST, clienteid DESC NULLS LAST, data DESC NULLS LAST) AS place FROM cs)
+SELECT ci.produtoid, ci.vendasid, ci.quantidade, ci.valortotal, ci.totalcomdesconto, n.vendedorid, n.clienteid, n.data
+FROM ci LEFT JOIN numbered n ON n.vendasid = ci.vendasid AND n.place = 1"""
+
 
 def serving_table_in(spark: SparkSession, root: str) -> CatalogServingTable:
     name = "indicadores_vendas_" + root.rsplit("-", 1)[-1]
@@ -127,3 +143,20 @@ def snapshot_listed_tables(spark: SparkSession, folder: str, tables: tuple[str,
     root = run_folder(spark, "snapshot-list")
     snapshots.snapshot_listed_tables(lambda table: read_table(spark, folder, table), tables, root)
     return snapshots.describe_snapshots(spark, tables, root)
+
+
+def vehicle_sales_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The dealership database through all layers: snapshots, the joined sales, and the amounts paid against list prices."""
+    root = run_folder(spark, "vehicle-sales")
+    sales_job.for_each_tab(
+        lambda name: snapshots.snapshot_table(read_table(spark, folder, DEALER_TABLES[name]), f"{root}/raw/{name}"), DEALER_TABLES)
+    sales, vehicles, dealers = (read_dataset(spark, f"{root}/raw/{name}") for name in ("vendas", "veiculos", "concessionarias"))
+    replace_dataset(dealership.joined_vehicle_sales(sales, vehicles, dealers), f"{root}/silver/vendas")
+    replace_dataset(dealership.paid_against_list(read_dataset(spark, f"{root}/silver/vendas")), f"{root}/gold/paid_against_list")
+    return read_dataset(spark, f"{root}/gold/paid_against_list")
+
+
+def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup datasets with unique ids and one fact row per sale item; returns the facts."""
+    tabs = {tab: clean_tab(spark, folder, tab) for tab in sales_job.SALES_TABS}
+    return star_schema.write_star_schema(spark, tabs, run_folder(spark, "star"))

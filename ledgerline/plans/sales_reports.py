@@ -125,6 +125,16 @@ FROM (SELECT vendedorid, strftime(data, '%Y-%m') AS periodo, {_sum_sql('valortot
       FROM wide WHERE vendedorid IS NOT NULL AND data IS NOT NULL GROUP BY 1, 2) w
 LEFT JOIN (SELECT VendedorID, min(nullif(Vendedor, '')) AS vendedor FROM shop_sellers GROUP BY 1) s ON s.VendedorID = w.vendedorid"""
 )
+REVENUE_OVERCOUNT_BY_MONTH_SQL = _with_wide(
+    """SELECT m.periodo, CAST(m.reported AS DOUBLE) AS reported, CAST(coalesce(o.once, 0) AS DOUBLE) AS counted_once,
+       CAST(m.reported - coalesce(o.once, 0) AS DOUBLE) AS excess
+FROM (SELECT periodo, coalesce(sum(amount), 0) AS reported FROM (
+        SELECT strftime(data, '%Y-%m') AS periodo, CAST(round(valortotal, 4) AS DECIMAL(18,4)) AS amount FROM wide
+        UNION ALL SELECT strftime(data, '%Y-%m'), 0 FROM cs) WHERE periodo IS NOT NULL GROUP BY 1) m
+LEFT JOIN (SELECT strftime(f.data, '%Y-%m') AS periodo, sum(CAST(round(ci.valortotal, 4) AS DECIMAL(18,4))) AS once
+           FROM ci JOIN (SELECT vendasid, min(data) AS data FROM cs GROUP BY 1) f ON f.vendasid = ci.vendasid GROUP BY 1) o
+  ON o.periodo = m.periodo"""
+)
 REVENUE_CUBE_STATE_MONTH_SQL = _with_wide(
     f"""SELECT 'state_month' AS level, k.estado, k.periodo, {_sum_sql('valortotal')} AS revenue
 FROM (SELECT nullif(upper(trim(estado)), '') AS estado, strftime(data, '%Y-%m') AS periodo, valortotal FROM wide) k
@@ -244,6 +254,13 @@ def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return months.join(names, "vendedorid", "left").select("vendedorid", "vendedor", "periodo", "revenue", "units", "sales")
 
 
+def revenue_overcount_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How far repeated sale, product and customer rows inflate each month's revenue."""
+    items, products, sales, customers = cleaned_sales_tabs(spark, folder)
+    sums = joins.sums_per_sale(items, products, sales, customers, ("valortotal",), sale_columns=("data",))
+    return aggregates.revenue_overcount(sums, items, sales)
+
+
 def revenue_cube_state_month(spark: SparkSession, folder: str) -> DataFrame:
     sums = sale_sums_of(spark, folder, "valortotal", sale_columns=("data",), customer_columns=("estado",))
     return aggregates.revenue_cube_state_month(sums)

@@ -73,6 +73,18 @@ def _write_version(df: DataFrame, location: str, keep_empty: bool) -> int:
     return rows
 
 
+def drop_older_versions(spark: SparkSession, location: str) -> list[str]:
+    """Remove the replaced versions that this process wrote; returns the paths of all others that are still stored."""
+    location = location.rstrip("/")
+    files, new_path = _storage(spark, location)
+    current, own = current_path(spark, location), _written.get(location, [])
+    for path in [p for p in own if p != current]:
+        files.delete(new_path(path), True)
+        own.remove(path)
+    names = sorted(entry.getPath().getName() for entry in files.listStatus(new_path(location)))
+    return [f"{location}/{n}" for n in names if n.startswith("version=") and f"{location}/{n}" != current]
+
+
 def replace_dataset(df: DataFrame, location: str) -> int:
     """Replace the dataset with ``df``'s rows; an input with no rows leaves an empty dataset.
 

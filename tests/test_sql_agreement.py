@@ -33,6 +33,9 @@ CASES = [
     (sales_reports.revenue_by_seller, sales_reports.REVENUE_BY_SELLER_SQL),
     (sales_reports.seller_monthly_revenue, sales_reports.SELLER_MONTHLY_REVENUE_SQL),
     (sales_reports.revenue_cube_state_month, sales_reports.REVENUE_CUBE_STATE_MONTH_SQL),
+    (sales_reports.revenue_overcount_by_month, sales_reports.REVENUE_OVERCOUNT_BY_MONTH_SQL),
+    (jobs.vehicle_sales_daily_run, jobs.VEHICLE_SALES_DAILY_RUN_SQL),
+    (jobs.sales_star_schema, jobs.SALES_STAR_SCHEMA_SQL),
     (sales_reports.top_product, sales_reports.TOP_PRODUCT_SQL),
     (sales_reports.top_customer, sales_reports.TOP_CUSTOMER_SQL),
     (sales_reports.top_month, sales_reports.TOP_MONTH_SQL),
