@@ -63,6 +63,17 @@ def test_anomalies_match_brute_force(spark):
     assert got == expected == {("a", "2024-07")}
 
 
+def test_ordinary_bulk_orders_are_no_anomalies(spark):
+    # Product a is often bought ten at a time, b always singly, each in twenty units a month; both have a month of 45, a also one of 200.
+    levels = [20, 18, 22, 20, 21, 19, 45, 20]
+    months = [(p, f"2024-{m:02d}", float(u)) for p in "ab" for m, u in enumerate(levels, start=1)] + [("a", "2024-12", 200.0)]
+    lines = [("a", 10.0)] * 16 + [("a", 1.0)] * 20 + [("b", 1.0)] * 180 + [("a", None), (None, 5.0), ("b", -3.0)]
+    bulk = modeling.bulk_factors(spark.createDataFrame(lines, "produto string, quantidade double"))
+    assert {r.produto: round(r.bulk, 2) for r in bulk.collect()} == {"a": 9.0, "b": 1.0}
+    found = modeling.demand_anomalies(spark.createDataFrame(months, "produto string, periodo string, units double"), bulk)
+    assert {(r.produto, r.periodo) for r in found.collect()} == {("a", "2024-12"), ("b", "2024-07")}
+
+
 def test_recommended_products(spark):
     # Made-up purchases: customers of even number buy from the first ten products, others from the next ten; all buy product 20.
     rng = random.Random(5)
