@@ -6,8 +6,8 @@ the gaps between them in the same way.  The share of the wording's words that
 find a partner is its coverage.
 
 Only promising passages are aligned.  A notice with enough coverage misses so few
-words of the wording that it must hold one of its few longest words; each
-occurrence of such a word fixes where the notice would have to lie.  Whole license
+words of the wording that it must hold one of its few longest words, or a license's
+abbreviated name; each occurrence of such a word fixes where the notice would have to lie.  Whole license
 texts are looked for only where enough of their words occur at all.
 
 Licenses differ in a single word, such as Lesser or NC.  So the names in the wording
@@ -70,6 +70,18 @@ for _terms, _title in {
             f"Licensed under CC {_terms} {_version}.",
             f"This work is licensed under a Creative Commons {_title} {_version} {_area} License.",
         ]
+        NOTICES[f"CC-{_terms}-{_version}"].append(f"creativecommons.org/licenses/{_terms.lower()}/{_version}")
+NOTICES["CC0-1.0"].append("creativecommons.org/publicdomain/zero/1.0")
+for _clauses in "23":
+    NOTICES[f"BSD-{_clauses}-Clause"] = [f"Released under the BSD {_clauses}-Clause License.", f"Licensed under the BSD {_clauses}-Clause License."]
+for _name, _title in {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}.items():
+    for _version in "23":
+        if f"{_name}-{_version}.0" in NOTICES and (_name, _version) != ("LGPL", "2"):
+            NOTICES[f"{_name}-{_version}.0"] += [
+                f"Licensed under {_name}v{_version}", f"Released under {_name}v{_version}", f"GNU {_title} Public License v{_version}"]
+for _name in NOTICES:
+    if _name != "BSD":
+        NOTICES[_name].append(f"SPDX-License-Identifier: {_name}")
 
 #: Licenses whose whole text is known, in the folder license_texts.
 WHOLE_TEXTS = [
@@ -79,6 +91,9 @@ WHOLE_TEXTS = [
 #: Words that tell licenses with like wordings apart.
 NAMES = frozenset(
     "apache mit isc bsd mozilla eclipse affero lesser library cc cc0 nc sa nd noncommercial sharealike noderivatives endorse".split())
+SHORT = 50
+#: Words of a short notice (under 50 words) that must all be found: versions other than 0, and the abbreviated names of licenses.
+_EXACT = re.compile(r"[1-9][0-9]*|[al]?gplv?[0-9]?|v[0-9]|[em]pl|unlicense")
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -126,7 +141,8 @@ class Scanner:
         self.signs: dict[str, list[tuple[int, int]]] = {}
         for number, (_, words) in enumerate(self.wordings):
             may_miss = int(len(words) * (1 - min_coverage) + 1e-9)
-            for at in sorted(range(len(words)), key=lambda k: -len(words[k]))[: may_miss + 1]:
+            needed = [at for at, w in enumerate(words) if len(words) < SHORT and _EXACT.fullmatch(w) and not w.isdigit()]
+            for at in needed[:1] or sorted(range(len(words)), key=lambda k: -len(words[k]))[: may_miss + 1]:
                 self.signs.setdefault(words[at], []).append((number, at))
         self.whole = [(name, words, Counter(words)) for name, text in (whole or {}).items() for words in [_WORD.findall(text.lower())]]
         self.fewest = min((len(words) * min_coverage for _, words, _ in self.whole), default=float("inf"))
@@ -141,7 +157,7 @@ class Scanner:
         known, found = Counter(wording), Counter(words[start : last + 1])
         if any(2 * both[w] < max(known[w], found[w]) for w in NAMES if w in known or w in found):
             return None
-        if len(wording) < 50 and any(both[w] < known[w] for w in known if w.isdigit() and w != "0"):
+        if len(wording) < SHORT and any(both[w] < known[w] for w in known if _EXACT.fullmatch(w)):
             return None
         return -len(pairs), start, last, name, len(pairs) / len(wording)
 

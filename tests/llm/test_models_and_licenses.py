@@ -55,7 +55,7 @@ def test_word_hashes_depend_on_the_word_alone():
 
 
 def test_notices_are_found_whole_altered_and_repeated(spark):
-    short, long = licenses.NOTICES["Apache-2.0"]
+    short, long = licenses.NOTICES["Apache-2.0"][:2]
     filler = "under the version of any license there is free software " * 5
     altered = long.replace("you may not", "you can not").replace("this file", "these files")
     texts = [filler + short, short + "\n" + short, filler + altered + filler, filler, None, "", "Released under the MIT License.", long.upper()]
@@ -77,6 +77,23 @@ def test_like_licenses_are_told_apart(spark):
     assert [[n.license for n in r.notices] for r in got] == [[name] for name in texts.values()]
 
 
+def test_tags_links_and_abbreviations_are_found():
+    scanner = licenses.Scanner(licenses.NOTICES, 0.8)
+    found = {
+        "# SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1", "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        "SPDX-License-Identifier: CC-BY-NC-4.0": "CC-BY-NC-4.0", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "Licensed under GPLv3": "GPL-3.0", "Released under the LGPLv3 license": "LGPL-3.0", "GNU General Public License v2": "GPL-2.0",
+        "GNU Affero General Public License v3.0": "AGPL-3.0", "Released under the BSD 3-Clause License.": "BSD-3-Clause",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "CC-BY-SA-4.0", "https://creativecommons.org/publicdomain/zero/1.0/": "CC0-1.0",
+    }
+    for text, name in found.items():
+        assert [n["license"] for n in scanner.scan(f"Some page. {text} More of the page.")] == [name], text
+    for text in ("SPDX-License-Identifier: Zlib", "GNU General Public License", "https://creativecommons.org/licenses/by/2.0/",
+                 "MIT opened its general license office to the public.", "He was released under bail.", "GPLv3"):
+        assert scanner.scan(text) == [], text
+
+
 def test_notices_with_long_insertions_are_found():
     words = licenses.NOTICES["MIT"][1].split()
     between = " (a remark by the editors of this page on how it was printed in the book) "
