@@ -213,11 +213,6 @@ def join_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
     return wide_table(spark, folder)
 
 
-def report_lines_of(spark: SparkSession, folder: str, **columns: tuple[str, ...]) -> DataFrame:
-    """The wide table's rows with only the columns a report reads (see ``joins.report_lines``)."""
-    return joins.report_lines(*cleaned_sales_tabs(spark, folder), **columns)
-
-
 def sale_sums_of(spark: SparkSession, folder: str, *measures: str, **columns: tuple[str, ...]) -> DataFrame:
     """Measures summed per sale, with the sale and customer columns a report groups by."""
     return joins.sums_per_sale(*cleaned_sales_tabs(spark, folder), measures, **columns)
