@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import ensure_checkpoint_dir
 
+BLOCK = 1000  # products of a basket whose pairs one task makes
+
 
 def baskets(items: DataFrame) -> DataFrame:
     """Distinct (vendasid, produtoid) pairs."""
@@ -21,18 +23,21 @@ def baskets(items: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_counts(items: DataFrame) -> DataFrame:
+def product_pair_counts(items: DataFrame, block: int = BLOCK) -> DataFrame:
     """(product_a, product_b, sales) for every pair of different ids sharing a basket, a < b.
 
     A self-join on sale id: each basket produces each of its pairs once
     (a < b), and every produced pair is an output pair, so the work is
-    bounded by the size of the answer.  Adaptive execution splits an
-    oversized basket's partition across tasks.
+    bounded by the size of the answer.  The first products of a basket with more than
+    ``block`` products are dealt out to blocks of about that size, and each block
+    meets all its products, so several tasks share the pairs of one huge basket.
     """
     b = baskets(items)
-    left = b.select("vendasid", F.col("produtoid").alias("product_a"))
-    right = b.select("vendasid", F.col("produtoid").alias("product_b"))
-    pairs = left.join(right, "vendasid").where(F.col("product_a") < F.col("product_b"))
+    large = b.groupBy("vendasid").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
+    sized = b.join(large, "vendasid", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    left = sized.select("vendasid", F.pmod(F.hash("produtoid"), "blocks").alias("block"), F.col("produtoid").alias("product_a"))
+    right = sized.select("vendasid", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("produtoid").alias("product_b"))
+    pairs = left.join(right, ["vendasid", "block"]).where(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
 
 

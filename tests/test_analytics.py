@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import check_against_sql, duck
+from ledgerline.operators.baskets import product_pair_counts
 from ledgerline.plans import analytics
 from ledgerline.plans.cleaned import CLEAN_SALE_ITEMS_SQL, CLEAN_SALES_SQL
 
@@ -138,3 +141,11 @@ def test_identity_groups_follow_long_chains(spark):
     got = {r.clienteid: (r.group_id, r.group_size) for r in customer_identity_groups(df).collect()}
     assert {k: v for k, v in got.items() if k <= 60} == {i: (1, 60) for i in range(1, 61)}
     assert got[100] == (100, 1) and got[101] == (101, 1)
+
+
+def test_pairs_of_a_basket_in_blocks(spark):
+    # Made-up items: one basket holds forty products, some of them in other baskets too.
+    items = [(-1, p) for p in range(40)] + [(s, p) for s in range(5) for p in (s, s + 1, s + 1, 39)] + [(None, 1), (7, None), (8, 3)]
+    found = product_pair_counts(spark.createDataFrame(items, "vendasid long, produtoid long"), block=6)
+    want = Counter((a, b) for s in range(-1, 5) for a, b in combinations(sorted({p for t, p in items if t == s}), 2))
+    assert {(r.product_a, r.product_b): r.sales for r in found.collect()} == want
