@@ -18,9 +18,10 @@ from ledgerline.operators.columns import blanks_to_nulls
 from ledgerline.operators.indicators import fold_winners, indicator_sums
 from ledgerline.operators.quality import unreadable_numbers
 from ledgerline.plans.snapshots import dataset_exists, merge_into_snapshot
-from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sinks.parquet import replace_dataset
 from ledgerline.sources.parquet import read_dataset
+from ledgerline.staging import Stage
+from ledgerline.streaming.sources import BATCH_BYTES
 from ledgerline.tabs import KNOWN_HEADERS
 
 
@@ -52,12 +53,6 @@ def validate_items(items: DataFrame, cleaned_location: str, quarantine_location:
     run(q2)
 
 
-def _static(df: DataFrame) -> DataFrame:
-    """A static side of a stream-static join, computed once and kept on shared storage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _keep_totals(items: DataFrame, static: tuple[DataFrame, ...], kinds: tuple[str, ...], totals_location: str,
                  checkpoint: str, publish: Callable[[DataFrame], None]) -> None:
     """Add each micro-batch of items to running totals (kind, key, value), then publish them.
@@ -66,7 +61,8 @@ def _keep_totals(items: DataFrame, static: tuple[DataFrame, ...], kinds: tuple[s
     many items without a sale id stays cheap.  The totals are a dataset that names the
     last batch in it; a batch that runs again after a restart is not added twice.
     """
-    static = tuple(_static(tab) for tab in static)
+    stage = Stage(items.sparkSession, "static-tabs")  # cleaned once; each batch reads only the columns it needs
+    static = tuple(stage.keep(tab) for tab in static)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -173,8 +169,8 @@ def ingest_tab_exports(stream: DataFrame, tab: str, raw_location: str, set_aside
     def write(batch: DataFrame, batch_id: int) -> None:
         # A file is read by one task from top to bottom, so its first line has the smallest number.
         flagged = batch.withColumns({"__is_header": is_header, "__line": F.monotonically_increasing_id()})
-        files = flagged.groupBy("source_file").agg(F.min_by("__is_header", "__line").alias("__good"))
-        joined = flagged.join(files, "source_file")
+        files = flagged.groupBy("source_file").agg(F.min_by("__is_header", "__line").alias("__good")).persist()  # one row a file
+        joined = flagged.join(F.broadcast(files), "source_file")
         good = joined.where(F.col("__good") & ~F.col("__is_header"))
         typed = good.select(
             *[
@@ -191,18 +187,23 @@ def ingest_tab_exports(stream: DataFrame, tab: str, raw_location: str, set_aside
             rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(set_aside_location)
         )
+        files.unpersist()
 
     run(available_now(stream, checkpoint).foreachBatch(write).start())
 
 
-def read_tab_export_stream(spark: SparkSession, path: str, tab: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Header-first export files landing in ``path`` as a stream of text rows with their file name."""
+def read_tab_export_stream(spark: SparkSession, path: str, tab: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Header-first export files landing in ``path`` as a stream of text rows with their file name.
+
+    A micro-batch takes many files, which are then read side by side: as many as asked for, or up to ``BATCH_BYTES``.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return (
         spark.readStream.schema(tab_export_schema(tab))
         .option("header", "false")
         .option("multiLine", "true")
         .option("escape", '"')
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )

@@ -33,6 +33,28 @@ def test_a_table_of_several_files_streams_whole(spark):
     assert spark.table("numbers").agg(F.sum("id")).first()[0] == sum(range(90))
 
 
+def test_waiting_files_share_a_batch(spark):
+    folder, batches = run_folder(spark, "waiting"), []
+    spark.range(90).repartition(6).write.parquet(f"{folder}/numbers.parquet")
+    for size in (None, 1):  # by default all small files at once; with a size of one byte a file at a time
+        stream = table_stream(spark, folder, "numbers", *([] if size is None else [size]))
+        query = stream.writeStream.foreachBatch(lambda rows, number: batches.append(rows.count())).trigger(availableNow=True)
+        query.option("checkpointLocation", f"{folder}/checkpoint-{size}").start().awaitTermination()
+    assert batches[0] == 90 and len(batches) == 7 and sum(batches[1:]) == 90
+
+
+def test_waiting_export_files_share_a_batch(spark, tmp_path):
+    # Made-up export files of one row each.
+    for i in range(4):
+        Path(tmp_path, f"{i}.csv").write_text(f"{','.join(KNOWN_HEADERS['Vendedores'])}\n{i},Ana\n")
+    root = run_folder(spark, "exports")
+    stream = read_tab_export_stream(spark, str(tmp_path), "Vendedores")
+    ingest_tab_exports(stream, "Vendedores", f"{root}/raw", f"{root}/aside", f"{root}/checkpoint")
+    rows = spark.read.parquet(f"{root}/raw")
+    assert sorted(r.VendedorID for r in rows.collect()) == [0, 1, 2, 3]
+    assert rows.select("batch_id").distinct().count() == 1
+
+
 def test_a_column_added_by_newer_files_is_read(spark):
     folder = run_folder(spark, "grown")
     spark.createDataFrame([(1, "Ana")], "VendedorID bigint, Vendedor string").write.parquet(f"{folder}/shop_sellers.parquet")
