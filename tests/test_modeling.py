@@ -92,3 +92,11 @@ def test_recommended_products(spark):
     hits = recommendations.held_out_hits(rows, products).first()
     assert hits.held_out > 200 and hits.hits > hits.most_bought_hits > 0
     assert recommendations.recommended(rows.limit(0), products).count() == 0
+
+
+def test_recommendation_candidates_stay_with_their_customer(spark):
+    # Made-up purchases; every product a customer has brings many candidates, so only the purchases themselves may be shuffled.
+    rows = spark.createDataFrame([(c, (c * 7 + k) % 40) for c in range(60) for k in range(5)], "clienteid long, produtoid long")
+    products = spark.range(40).withColumnRenamed("id", "produtoid")
+    plan = recommendations.recommended(rows, products)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") <= 1
