@@ -14,7 +14,7 @@ from ledgerline.plans.snapshots import read_keyed_snapshot
 from ledgerline.plans.workspace import run_folder
 from ledgerline.sources.parquet import read_dataset
 from ledgerline.streaming import events, jobs
-from ledgerline.streaming.sources import table_stream
+from ledgerline.streaming.sources import batch_bytes_beside, table_stream
 from ledgerline.tabs import DEALER_TABLES, TAB_TABLES
 
 STREAMING_ITEM_VALIDATION_SQL = CLEAN_SALE_ITEMS_SQL
@@ -46,16 +46,22 @@ def _static_tabs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return clean_tab(spark, folder, "Produtos"), clean_tab(spark, folder, "Vendas"), clean_tab(spark, folder, "Clientes")
 
 
+def _items_for_joins(spark: SparkSession, folder: str) -> DataFrame:
+    """The item stream, in batches that suit a join to the whole other tabs."""
+    beside = batch_bytes_beside(spark, folder, *(TAB_TABLES[tab] for tab in ("Produtos", "Vendas", "Clientes")))
+    return table_stream(spark, folder, TAB_TABLES["ItensVendas"], beside)
+
+
 def streaming_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-months")
-    items = table_stream(spark, folder, TAB_TABLES["ItensVendas"])
+    items = _items_for_joins(spark, folder)
     jobs.revenue_by_month(items, *_static_tabs(spark, folder), f"{root}/months", f"{root}/checkpoint")
     return read_dataset(spark, f"{root}/months")
 
 
 def streaming_sales_indicators(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-indicators")
-    items = table_stream(spark, folder, TAB_TABLES["ItensVendas"])
+    items = _items_for_joins(spark, folder)
     jobs.sales_indicators(items, *_static_tabs(spark, folder), f"{root}/indicators", f"{root}/checkpoint")
     return read_dataset(spark, f"{root}/indicators")
 

@@ -16,7 +16,7 @@ from ledgerline.plans.cleaned import clean_tab
 from ledgerline.plans.snapshots import read_keyed_snapshot
 from ledgerline.sources.parquet import read_dataset
 from ledgerline.streaming import jobs
-from ledgerline.streaming.sources import parquet_stream
+from ledgerline.streaming.sources import BATCH_BYTES, batch_bytes_beside, parquet_stream
 
 STREAM_CASES = [
     (streams.streaming_item_validation, streams.STREAMING_ITEM_VALIDATION_SQL),
@@ -123,3 +123,10 @@ def test_running_revenue_restarts_without_double_counting(spark, sf001):
         jobs.revenue_by_month(parquet_stream(spark, landing, schema), *static, f"{scratch}/months", f"{scratch}/ck")
     got = read_dataset(spark, f"{scratch}/months").collect()
     assert_same_rows(got, sales_reports.revenue_by_month(spark, sf001).collect())
+
+
+def test_batches_grow_with_the_tables_they_are_joined_to(spark, sf0001, monkeypatch):
+    assert batch_bytes_beside(spark, sf0001, "shop_sales") == BATCH_BYTES
+    monkeypatch.setattr("ledgerline.streaming.sources.BATCH_BYTES", 1)
+    sizes = [os.path.getsize(f"{sf0001}/{table}.parquet") for table in ("shop_sales", "shop_customers")]
+    assert batch_bytes_beside(spark, sf0001, "shop_sales", "shop_customers") == sum(sizes)
