@@ -60,23 +60,31 @@ def _keep_totals(items: DataFrame, static: tuple[DataFrame, ...], kinds: tuple[s
     A batch is summed up by itself, against the static cleaned tabs, so a batch with
     many items without a sale id stays cheap.  The totals are a dataset that names the
     last batch in it; a batch that runs again after a restart is not added twice.
+    Units and revenue are summed up apart, so a batch that needs both is read and
+    cleaned once and kept until its totals are written.
     """
+    lines = clean_sale_items(blanks_to_nulls(items)).select("produtoid", "vendasid", "quantidade", "valortotal")
     stage = Stage(items.sparkSession, "static-tabs")  # cleaned once; each batch reads only the columns it needs
     static = tuple(stage.keep(tab) for tab in static)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = indicator_sums(clean_sale_items(blanks_to_nulls(batch)), *static).where(F.col("kind").isin(*kinds))
-        if dataset_exists(spark, totals_location):
-            before = read_dataset(spark, totals_location)
-            last = before.agg(F.max("batch_id")).first()[0]
-            fresh = before.drop("batch_id").unionByName(fresh) if last is None or last < batch_id else None
-        if fresh is not None:
-            totals = fresh.groupBy("kind", "key").agg(F.sum("value").cast(AMOUNT_TYPE).alias("value"))
-            replace_dataset(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), totals_location)
+        if len(kinds) > 1:
+            batch.persist()
+        try:
+            fresh = indicator_sums(batch, *static).where(F.col("kind").isin(*kinds))
+            if dataset_exists(spark, totals_location):
+                before = read_dataset(spark, totals_location)
+                last = before.agg(F.max("batch_id")).first()[0]
+                fresh = before.drop("batch_id").unionByName(fresh) if last is None or last < batch_id else None
+            if fresh is not None:
+                totals = fresh.groupBy("kind", "key").agg(F.sum("value").cast(AMOUNT_TYPE).alias("value"))
+                replace_dataset(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), totals_location)
+        finally:
+            batch.unpersist()
         publish(read_dataset(spark, totals_location).drop("batch_id"))
 
-    run(available_now(items, checkpoint).foreachBatch(add).start())
+    run(available_now(lines, checkpoint).foreachBatch(add).start())
 
 
 def revenue_by_month(items: DataFrame, products: DataFrame, sales: DataFrame, customers: DataFrame,

@@ -125,6 +125,24 @@ def test_running_revenue_restarts_without_double_counting(spark, sf001):
     assert_same_rows(got, sales_reports.revenue_by_month(spark, sf001).collect())
 
 
+def test_indicator_batches_are_read_once(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    source = spark.read.parquet(f"{sf0001}/shop_sale_items.parquet")
+    source.repartition(2).write.parquet(f"{scratch}/landing")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    items = parquet_stream(spark, f"{scratch}/landing", source.schema).withColumn("Quantidade", counted("Quantidade"))
+    static = (clean_tab(spark, sf0001, tab) for tab in ("Produtos", "Vendas", "Clientes"))
+    jobs.sales_indicators(items, *static, f"{scratch}/indicators", f"{scratch}/ck")
+    assert read_dataset(spark, f"{scratch}/indicators").collect() == sales_reports.sales_indicators(spark, sf0001).collect()
+    assert read.value == source.count()
+
+
 def test_batches_grow_with_the_tables_they_are_joined_to(spark, sf0001, monkeypatch):
     assert batch_bytes_beside(spark, sf0001, "shop_sales") == BATCH_BYTES
     monkeypatch.setattr("ledgerline.streaming.sources.BATCH_BYTES", 1)
