@@ -4,9 +4,12 @@ runs until the available input is consumed, and returns the job's output as a ba
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,6 +31,10 @@ from ledgerline.tabs import KNOWN_HEADERS
 ITEM_MEASURE_HEADERS = ("Quantidade", "ValorUnitario", "ValorTotal", "Desconto", "TotalComDesconto")
 SURPLUS = "surplus"
 
+# A micro-batch takes waiting export files up to this size.  They are text, several times as large as stored tables,
+# and each is read by one task, so a batch needs many of them to keep a cluster busy.
+EXPORT_BATCH_BYTES = 4 * BATCH_BYTES
+
 
 def run(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -156,64 +163,75 @@ def tab_export_schema(tab: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*KNOWN_HEADERS[tab], SURPLUS)])
 
 
+def literal_path(file_path: str) -> str:
+    """A file's path as its metadata gives it, for reading just that file: unquoted, and safe from being read as a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(file_path))
+
+
 def ingest_tab_exports(stream: DataFrame, tab: str, raw_location: str, set_aside_location: str,
                        checkpoint: str, id_columns: tuple[str, ...] | None = None) -> None:
     """Append the rows of newly landed export files to the tab's raw dataset, exactly once.
 
-    ``stream`` reads the files without using their first line as a header
-    (``header=false``) and carries the source file name in ``source_file``.
-    Within each micro-batch, a file counts as good when its first line is
+    ``stream`` has one row per file, with its path in ``source_file``.
+    A file counts as good when its first line is
     exactly the tab's known header, without further columns; its other rows are
     appended, but for repeated header lines.  Other files are recorded in
     ``set_aside_location`` and not ingested.  Each batch is written under its own ``batch_id`` partition
     with dynamic overwrite, so a replayed batch replaces its own output.
+
+    First lines are looked up in the files as plain text, so only good files are parsed, and only once.
     """
     headers = KNOWN_HEADERS[tab]
     ids = id_columns if id_columns is not None else tuple(h for h in headers if h.endswith("ID"))
-    is_header = F.col(SURPLUS).isNull()
-    for name in headers:
-        is_header = is_header & F.col(name).eqNullSafe(F.lit(name))
+    schema = tab_export_schema(tab)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A file is read by one task from top to bottom, so its first line has the smallest number.
-        flagged = batch.withColumns({"__is_header": is_header, "__line": F.monotonically_increasing_id()})
-        files = flagged.groupBy("source_file").agg(F.min_by("__is_header", "__line").alias("__good")).persist()  # one row a file
-        joined = flagged.join(F.broadcast(files), "source_file")
-        good = joined.where(F.col("__good") & ~F.col("__is_header"))
-        typed = good.select(
-            *[
-                (F.trim(blank_to_null(F.col(h))).cast("bigint") if h in ids else blank_to_null(F.col(h))).alias(h)
-                for h in headers
-            ]
-        ).withColumn("batch_id", F.lit(batch_id))
-        (
-            typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(raw_location)
-        )
-        rejected = files.where(~F.col("__good")).select("source_file", F.lit(batch_id).alias("batch_id"))
+    def is_header(cell: Callable[[str], Column]) -> Column:
+        return reduce(lambda a, b: a & b, (cell(name).eqNullSafe(F.lit(name)) for name in headers), cell(SURPLUS).isNull())
+
+    def append(rows: DataFrame, location: str, batch_id: int) -> None:
         (
-            rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(set_aside_location)
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(location)
         )
-        files.unpersist()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        landed = [literal_path(row["source_file"]) for row in batch.collect()]  # one row a file
+        # The start of a file is read by one task from top to bottom, so its first line has the smallest number.
+        starts = spark.read.text(landed).where((F.col("value") != "") & (F.col("_metadata.file_block_start") == 0))
+        names = F.from_csv(F.ltrim("value", F.lit("\ufeff")), ", ".join(f"{f.name} string" for f in schema), {"escape": '"'})
+        header_line = F.when(F.col("value").contains(headers[0]), names)
+        numbered = starts.select(F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("line"),
+                                 is_header(lambda name: header_line[name]).alias("is_header"))
+        first = numbered.groupBy("source_file").agg(F.min("line").alias("line"), F.min(F.when(F.col("is_header"), F.col("line"))).alias("header"))
+        found = first.select("source_file", F.col("header").eqNullSafe(F.col("line")).alias("good")).collect()
+        good = [literal_path(row["source_file"]) for row in found if row["good"]]
+        if good:
+            rows = spark.read.schema(schema).option("header", "false").option("multiLine", "true").option("escape", '"').csv(good)
+            append(rows.where(~is_header(F.col)).select(
+                *[
+                    (F.trim(blank_to_null(F.col(h))).cast("bigint") if h in ids else blank_to_null(F.col(h))).alias(h)
+                    for h in headers
+                ]
+            ), raw_location, batch_id)
+        rejected = [(row["source_file"],) for row in found if not row["good"]]
+        append(spark.createDataFrame(rejected, "source_file string"), set_aside_location, batch_id)
 
     run(available_now(stream, checkpoint).foreachBatch(write).start())
 
 
 def read_tab_export_stream(spark: SparkSession, path: str, tab: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Header-first export files landing in ``path`` as a stream of text rows with their file name.
+    """Header-first export files landing in ``path`` as a stream of their paths; their contents are not read here.
 
-    A micro-batch takes many files, which are then read side by side: as many as asked for, or up to ``BATCH_BYTES``.
+    A micro-batch takes many files, which are then read side by side: as many as asked for, or up to ``EXPORT_BATCH_BYTES``.
     """
-    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxBytesPerTrigger", EXPORT_BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        spark.readStream.schema(tab_export_schema(tab))
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option(*limit)
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+        .load(path)
+        .select(F.col("_metadata.file_path").alias("source_file"))
     )
 
 

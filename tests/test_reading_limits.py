@@ -75,3 +75,17 @@ def test_export_files_need_exactly_the_known_first_line(spark, tmp_path):
     assert [tuple(r) for r in read_ingested(spark, f"{root}/raw").collect()] == [(1, "Ana")]
     aside = {Path(r.source_file).stem for r in spark.read.parquet(f"{root}/aside").collect()}
     assert aside == {"wider", "late"}
+
+
+def test_landed_export_files_are_parsed_once_whatever_their_names(spark, tmp_path):
+    # Made-up export files, one of them with a blank line and a byte order mark before its header, one that is no export.
+    header = ",".join(KNOWN_HEADERS["Vendedores"])
+    texts = {"a b": f"{header}\n1,\"Ana\nLima\"\n", "c [1]{x}": f"\n{header}\n{header}\n2,Rui\n", "d%20e": f"\ufeff{header}\n3,\n", "f g": "x\n4,Eva\n", "none": ""}
+    for name, text in texts.items():
+        Path(tmp_path, f"{name}.csv").write_text(text)
+    root = run_folder(spark, "exports")
+    stream = read_tab_export_stream(spark, str(tmp_path), "Vendedores")
+    assert stream.columns == ["source_file"]  # contents are left to the ingest, which parses good files only
+    ingest_tab_exports(stream, "Vendedores", f"{root}/raw", f"{root}/aside", f"{root}/checkpoint")
+    assert sorted(map(tuple, read_ingested(spark, f"{root}/raw").collect())) == [(1, "Ana\nLima"), (2, "Rui"), (3, None)]
+    assert [Path(r.source_file).name for r in spark.read.parquet(f"{root}/aside").collect()] == ["f%20g.csv"]
